@@ -135,7 +135,8 @@ def _cast_typed(src: Column, src_type: T.DataType, target: T.StructField) -> tup
     return v, src.isNotNull() & v.isNull()
 
 
-def _project_typed(df: DataFrame, matched: dict, target: T.StructType) -> DataFrame:
+def _project_typed(df: DataFrame, matched: dict, target: T.StructType,
+                   fmt: str = "parquet") -> DataFrame:
     types = {f.name: f.dataType for f in df.schema.fields}
     cols, bads = [], []
     for field in target.fields:
@@ -149,8 +150,11 @@ def _project_typed(df: DataFrame, matched: dict, target: T.StructType) -> DataFr
     bad_any = F.lit(False)
     for b in bads:
         bad_any = bad_any | F.coalesce(b, F.lit(False))
+    # Parquet exposes each row's position in its file; other formats leave line_no NULL.
+    line_no = ((F.col("_metadata.row_index") + 1).cast("int") if fmt == "parquet"
+               else F.lit(None).cast("int"))
     return df.select(*cols, F.col("_metadata.file_path").alias("file_path"),
-                     bad_any.alias("_bad"))
+                     line_no.alias("line_no"), bad_any.alias("_bad"))
 
 
 def _project_json(df: DataFrame, target: T.StructType) -> DataFrame:
@@ -177,7 +181,8 @@ def _project_json(df: DataFrame, target: T.StructType) -> DataFrame:
     bad_any = F.coalesce(F.col("__r").isNull() | collide, F.lit(True))
     for b in bads:
         bad_any = bad_any | F.coalesce(b, F.lit(False))
-    return parsed.select(*cols, "file_path", bad_any.alias("_bad"))
+    return parsed.select(*cols, "file_path", F.lit(None).cast("int").alias("line_no"),
+                         bad_any.alias("_bad"))
 
 
 def read_staged(spark: SparkSession, files: list[StagedFile], target: T.StructType = CURATED_SCHEMA
@@ -212,7 +217,7 @@ def read_staged(spark: SparkSession, files: list[StagedFile], target: T.StructTy
             df = (spark.read.format(fmt).options(**READ_OPTIONS.get(fmt, {})).schema(schema)
                   .load([f.path for f in same]))
             parts.append(_project_typed(df, match_columns(schema.names, target.names)["matched"],
-                                        target))
+                                        target, fmt))
     if not parts:
         return None, errors
     out = parts[0]
@@ -252,11 +257,12 @@ class LoadResult:
 
 
 def run_loads(spark: SparkSession, files_by_load: dict[str, list[StagedFile]], table_root: str,
-              target: T.StructType = CURATED_SCHEMA) -> LoadResult:
+              target: T.StructType = CURATED_SCHEMA, write_mode: str = "append") -> LoadResult:
     """Validate every load, then append the rows of the valid ones to the table in one job.
 
     The table gets the target columns plus ``file_path`` (the staged file, relative to the
-    stage root) so each row can be traced to its delivery.
+    stage root) and ``line_no`` (row within a Parquet file) so each row can be traced to its
+    delivery. ``write_mode="overwrite"`` makes a retried batch replace its own earlier output.
     """
     all_files = [f for fs in files_by_load.values() for f in fs]
     rows, errors = read_staged(spark, all_files, target)
@@ -267,7 +273,8 @@ def run_loads(spark: SparkSession, files_by_load: dict[str, list[StagedFile]], t
     )
     if rows is None:
         rows = spark.createDataFrame([], T.StructType(target.fields + [
-            T.StructField("file_path", T.StringType()), T.StructField("_bad", T.BooleanType())]))
+            T.StructField("file_path", T.StringType()), T.StructField("line_no", T.IntegerType()),
+            T.StructField("_bad", T.BooleanType())]))
     rows = rows.cache()
     per_file = validate_files(rows, mapping).cache()
     report = validate_loads(per_file)
@@ -275,8 +282,8 @@ def run_loads(spark: SparkSession, files_by_load: dict[str, list[StagedFile]], t
     ok_loads = report.where(loaded).select("load")
     good = rows.join(mapping.select("load", "file_path", "staged_path"), "file_path") \
         .join(ok_loads, "load", "left_semi")
-    (good.select(*target.names, F.col("staged_path").alias("file_path"))
-         .write.mode("append").parquet(table_root))
+    (good.select(*target.names, F.col("staged_path").alias("file_path"), "line_no")
+         .write.mode(write_mode).parquet(table_root))
     error = F.when(~loaded, F.coalesce(
         F.concat(F.lit("value that cannot be cast in "), F.col("bad_file")),
         F.concat(F.lit("unreadable columns in "), F.col("file_error"))))
