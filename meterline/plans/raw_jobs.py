@@ -324,3 +324,11 @@ def null_event_time_share(raw: DataFrame) -> DataFrame:
     """Share of rows per landed day whose curated event time is NULL."""
     t = event_time_from_json(record_field(parse_record("line"), "event_time"))
     return raw.groupBy("dt").agg((F.count_if(t.isNull()) / F.count(F.lit(1))).alias("share"))
+
+
+def heavy_users_job(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
+    """Per landing day, users behind at least one percent of the day's lines, with counts."""
+    from meterline.operators.approx import heavy_users
+
+    curated = C.curate_by_landing_day(_raw(spark, tables_dir))
+    return heavy_users(curated.select("dt", "user_id"), share)
