@@ -8,7 +8,7 @@ matching key, so ``Facility`` and ``facility`` name the same field.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RECORD_TYPE = "map<string,variant>"
@@ -19,6 +19,59 @@ def parse_record(line: Column | str) -> Column:
     return F.from_json(F.col(line) if isinstance(line, str) else line, RECORD_TYPE)
 
 
+def record_fields(record: Column, names: list[str]) -> Column:
+    """A struct of the variant values of ``names``, each the first key matching ignoring case.
+
+    One pass over the record's entries finds every name at once. A field is NULL when the key
+    is absent, and a variant null when the key holds JSON null; the whole struct is NULL for
+    a line that is not a JSON object.
+    """
+    init = F.struct(*[F.lit(None).cast("variant").alias(n) for n in names])
+
+    def merge(acc: Column, entry: Column) -> Column:
+        key = F.lower(entry["key"])
+        return F.struct(*[
+            F.coalesce(acc[n], F.when(key == F.lit(n.lower()), entry["value"])).alias(n)
+            for n in names
+        ])
+
+    return F.aggregate(F.map_entries(record), init, merge)
+
+
+def with_fields(df: DataFrame, names: list[str], line_col: str = "line",
+                alias: str = "__fields") -> DataFrame:
+    """Add a struct column ``alias`` with the record's ``names`` fields (see ``record_fields``).
+
+    The struct is produced by a one-element generator. Catalyst keeps filters on columns
+    derived from it above the generator, so a later filter on a curated field reuses the
+    parsed record instead of parsing the JSON line a second time.
+    """
+    exact = f"{alias}_exact"
+    with_exact = df.select("*", exact_fields(F.col(line_col), names).alias(exact))
+    fields = F.when(complete(F.col(exact), names), F.col(exact)).otherwise(
+        record_fields(parse_record(line_col), names))
+    return with_exact.select(*[F.col(f"`{c}`") for c in df.columns],
+                             F.explode(F.array(fields)).alias(alias))
+
+
+def exact_fields(line: Column, names: list[str]) -> Column:
+    """The fields spelled exactly as ``names``, parsed into a fixed struct of variants.
+
+    Most lines carry every field under its exact name; this parse skips all other keys
+    without building them. Lines where some name is absent need the case-insensitive search
+    of ``record_fields`` (a line that is not a JSON object has every field absent).
+    """
+    return F.from_json(line, ", ".join(f"`{n}` variant" for n in names))
+
+
+def complete(fields: Column, names: list[str]) -> Column:
+    """True when every named field of the struct is present."""
+    cond = fields.isNotNull()
+    for n in names:
+        cond = cond & fields[n].isNotNull()
+    return cond
+
+
 def _matches(record: Column, name: str) -> Column:
     return F.filter(F.map_entries(record), lambda e: F.lower(e["key"]) == name.lower())
 

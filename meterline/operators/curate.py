@@ -22,14 +22,14 @@ from meterline.functions.parsing import (
     event_time_from_json,
     metric_value_from_json,
 )
-from meterline.functions.records import json_text, parse_record, record_field, record_has_key
+from meterline.functions.records import json_text, with_fields
 
-_REC = "__record"
+_REC = "__fields"
 
 
 def with_record(raw: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add the parsed record column used by the other functions of this module."""
-    return raw.withColumn(_REC, parse_record(line_col))
+    """Add the parsed contract fields (one struct column) used by the other functions here."""
+    return with_fields(raw, CONTRACT_FIELDS, line_col, _REC)
 
 
 def _rec() -> Column:
@@ -37,7 +37,7 @@ def _rec() -> Column:
 
 
 def _field(name: str) -> Column:
-    return record_field(_rec(), name)
+    return _rec()[name]
 
 
 def contract_text_columns() -> list[Column]:
@@ -55,7 +55,7 @@ def project_contract(raw: DataFrame, keep: list[str] | None = None, line_col: st
     if require_any:
         any_key = None
         for name in CONTRACT_FIELDS:
-            cond = record_has_key(_rec(), name)
+            cond = _field(name).isNotNull()
             any_key = cond if any_key is None else (any_key | cond)
         if parsed.where(any_key).isEmpty():
             raise RuntimeError("No record holds any contract field: " + ",".join(CONTRACT_FIELDS))

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from meterline.contract import CURATED_SCHEMA
 from meterline.functions.parsing import event_time_text, metric_value_from_json, metric_value_text
-from meterline.functions.records import json_text, parse_record, record_field
+from meterline.functions.records import json_text, parse_record, record_fields
 
 FORMATS = ("parquet", "json", "orc", "csv")
 READ_OPTIONS = {"csv": {"header": "true"}}
@@ -159,10 +159,11 @@ def _project_typed(df: DataFrame, matched: dict, target: T.StructType,
 
 def _project_json(df: DataFrame, target: T.StructType) -> DataFrame:
     rec = parse_record("value")
-    parsed = df.select(rec.alias("__r"), F.col("_metadata.file_path").alias("file_path"))
+    parsed = df.select(rec.alias("__r"), F.col("_metadata.file_path").alias("file_path")) \
+        .select("*", record_fields(F.col("__r"), target.names).alias("__f"))
     cols, bads = [], []
     for field in target.fields:
-        v = record_field(F.col("__r"), field.name)
+        v = F.col("__f")[field.name]
         present = v.isNotNull() & ~F.is_variant_null(v)
         tt = field.dataType
         if isinstance(tt, T.StringType):

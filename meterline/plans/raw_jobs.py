@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterline.contract import CONTRACT_FIELDS, CURATED_COLUMNS
-from meterline.functions.parsing import event_time_from_json
-from meterline.functions.records import parse_record, record_field, record_has_key
+from meterline.functions.records import json_text, parse_record, with_fields
 from meterline.operators import curate as C
 from meterline.operators import quality as Q
 from meterline.operators import raw_audit as A
@@ -74,15 +73,15 @@ def curate_day(spark: SparkSession, raw: DataFrame, curated_root: str, day: str,
     Returns the written day read back.
     """
     day_rows = day_filter(raw, day)
-    rec = parse_record("line")
-    flags = []
-    for name in CONTRACT_FIELDS:
-        if case_sensitive:
-            cond = F.map_contains_key(rec, name)
-        else:
-            cond = record_has_key(rec, name)
-        flags.append(F.coalesce(F.bool_or(cond), F.lit(False)).alias(name))
-    measures = day_rows.agg(F.count(F.lit(1)).alias("rows"), *flags).first()
+    if case_sensitive:
+        rec = parse_record("line")
+        conds = {name: F.map_contains_key(rec, name) for name in CONTRACT_FIELDS}
+        checked = day_rows
+    else:
+        checked = with_fields(day_rows, CONTRACT_FIELDS, "line", "__f")
+        conds = {name: F.col("__f")[name].isNotNull() for name in CONTRACT_FIELDS}
+    flags = [F.coalesce(F.bool_or(c), F.lit(False)).alias(n) for n, c in conds.items()]
+    measures = checked.agg(F.count(F.lit(1)).alias("rows"), *flags).first()
     if measures["rows"] == 0:
         raise RuntimeError(f"Landed day {day} has no rows")
     Q.guard_required_columns({n: measures[n] for n in CONTRACT_FIELDS}, f"landed day {day}")
@@ -143,7 +142,7 @@ def quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = _raw(spark, tables_dir)
     good, bad = C.split_quarantine(raw, F.col("dt").cast("string"), keep=["line_id"])
     work = new_work_dir(spark, "quarantine")
-    overwrite_partitions(good, f"{work}/curated", ["dt"])
+    overwrite_partitions(spread_within_partitions(good, ["dt"], 1), f"{work}/curated", ["dt"])
     bad.write.mode("overwrite").parquet(f"{work}/quarantine")
     return spark.read.parquet(f"{work}/quarantine").select("line_id", "dt", "reason", "line")
 
@@ -308,10 +307,9 @@ def daily_qc_suite_job(spark: SparkSession, tables_dir: str, start: str = SPAN_S
 def qc_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed day: repeated lines, conflicting resends and ids also landed on other days."""
     raw = _raw(spark, tables_dir)
-    rec = parse_record("line")
-    from meterline.functions.records import json_text
-    curated = raw.select("dt", json_text(record_field(rec, "event_id")).alias("event_id"),
-                         A.line_digest().alias("digest"))
+    fields = with_fields(raw.select("dt", "line"), ["event_id"], "line", "__f")
+    curated = fields.select("dt", json_text(F.col("__f")["event_id"]).alias("event_id"),
+                            A.line_digest().alias("digest"))
     return A.duplicate_measures(curated)
 
 
@@ -320,10 +318,6 @@ def qc_schema_drift_job(spark: SparkSession, tables_dir: str, baseline_day: str
     return A.schema_drift(_raw(spark, tables_dir), baseline_day)
 
 
-def null_event_time_share(raw: DataFrame) -> DataFrame:
-    """Share of rows per landed day whose curated event time is NULL."""
-    t = event_time_from_json(record_field(parse_record("line"), "event_time"))
-    return raw.groupBy("dt").agg((F.count_if(t.isNull()) / F.count(F.lit(1))).alias("share"))
 
 
 def heavy_users_job(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
