@@ -2,9 +2,8 @@
 
 Product texts in the facts vary in case, white space and Unicode form. They are normalised
 once per distinct text (a small table, whatever the size of the facts), matched to the catalog,
-and joined back to the facts on the exact text. The lookup table is joined with a plain join:
-adaptive execution broadcasts it when its measured size is small and falls back to a shuffle
-join (with skew splitting for a hot product) when it is not.
+and joined back to the facts on the exact text. The lookup is broadcast when a row count
+shows it within the broadcast bound, and joined with a shuffle join otherwise.
 """
 
 from __future__ import annotations
@@ -34,11 +33,18 @@ def product_lookup(facts: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def with_category(facts: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Add the catalog ``category`` of each fact's product ('unknown' when unmatched or NULL)."""
+    """Add the catalog ``category`` of each fact's product ('unknown' when unmatched or NULL).
+
+    The lookup (one row per distinct product text) is computed once and cached; when it is
+    within the broadcast bound it is shipped to every task, so the facts are not shuffled by
+    product (a hot product would otherwise land in one task). Beyond the bound it falls back
+    to a shuffle join, where adaptive execution splits skewed partitions.
+    """
     lookup = product_lookup(facts, catalog).select(
         F.col("product").alias("__p"), F.col("category")
-    )
-    joined = facts.join(lookup, facts["product"].eqNullSafe(lookup["__p"]), "left").drop("__p")
+    ).cache()
+    joined = facts.join(bounded_broadcast(lookup), facts["product"].eqNullSafe(F.col("__p")),
+                        "left").drop("__p")
     return joined.withColumn("category", F.coalesce("category", F.lit(UNKNOWN_CATEGORY)))
 
 
