@@ -271,6 +271,24 @@ def run_status(gated: DataFrame, rows: DataFrame) -> DataFrame:
     return j.select(run_date.alias("run_date"), succeeded.alias("succeeded"), message.alias("message"))
 
 
+def notify_runs(status: DataFrame, send=None) -> bool:
+    """Send one notification per run (its ``message``) when a sender is configured.
+
+    ``send`` is called with each message on the executors, so it must be picklable (for
+    example a function posting to a chat webhook). Without a sender nothing is sent.
+    Returns whether notifications were sent.
+    """
+    if send is None:
+        return False
+
+    def deliver(rows) -> None:
+        for row in rows:
+            send(row["message"])
+
+    status.select("message").foreachPartition(deliver)
+    return True
+
+
 def run_status_job(spark: SparkSession, tables_dir: str, start: str = SPAN_START,
                    end: str = SPAN_END) -> DataFrame:
     """Status and notification text per day of the span from its quality gate."""

@@ -130,9 +130,11 @@ def test_quantiles_within_rank_bound(spark, request, which):
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n
 
 
-def test_upsert_keeps_latest_version(spark, sf001):
-    out = J.fact_upsert_by_event(spark, sf001)
-    con = duck(sf001)
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_upsert_keeps_latest_version(spark, request, which):
+    tables = request.getfixturevalue(which)
+    out = J.fact_upsert_by_event(spark, tables)
+    con = duck(tables)
     expected = con.execute(
         "SELECT COUNT(DISTINCT event_id) + COUNT(*) FILTER (WHERE event_id IS NULL) FROM fact_usage"
     ).fetchone()[0]

@@ -195,3 +195,17 @@ def test_gate_helpers():
     assert str(err.value) == ("QC failed: min_rows (row_count=4, minimum=5) | "
                               "required_columns (missing=Region,facility)")
     Q.fail_if_any_failed([])
+
+
+def test_notifications_only_with_a_sender(spark, sf001, tmp_path):
+    status = R.run_status_job(spark, sf001)
+    assert R.notify_runs(status, None) is False
+    out = tmp_path / "sent.txt"
+
+    def send(message, path=str(out)):
+        with open(path, "a", encoding="utf-8") as f:
+            f.write(message + "\n")
+
+    assert R.notify_runs(status, send) is True
+    sent = out.read_text(encoding="utf-8").splitlines()
+    assert sorted(sent) == sorted(r.message for r in status.collect())
