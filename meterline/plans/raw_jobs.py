@@ -223,7 +223,8 @@ def daily_results(raw: DataFrame, start: str, end: str, volume_days: int = 7,
     """All daily raw-zone checks from one aggregation of the input.
 
     Rows: (dt, ordinal, name, passed, detail) for every day of the span, in check order
-    min_rows, required_columns, then (``with_extra``) volume and null_event_time.
+    min_rows, required_columns, then (``with_extra``) volume and null_event_time. Without the
+    extra checks, a day with no landed lines has only its min_rows result.
     """
     spark = raw.sparkSession
     span_days = (_dt.date.fromisoformat(end) - _dt.date.fromisoformat(start)).days + 1
@@ -248,7 +249,12 @@ def daily_results(raw: DataFrame, start: str, end: str, volume_days: int = 7,
             ((F.col("rows") > 0) & (share <= F.lit(max_null_time_share))).alias("passed"),
             F.format_string("null_event_time=%d, rows=%d", F.col("null_event_time"),
                             F.col("rows")).alias("detail")))
-    return days.select("dt", F.explode(F.array(*checks)).alias("r")).select("dt", "r.*")
+    results = days.select("dt", F.col("has_event_id").isNotNull().alias("__landed"),
+                          F.explode(F.array(*checks)).alias("r")).select("dt", "__landed", "r.*")
+    if not with_extra:
+        # The required-columns check has no result for a day without landed lines.
+        results = results.where(F.col("__landed") | (F.col("name") != "required_columns"))
+    return results.drop("__landed")
 
 
 def qc_gate_job(spark: SparkSession, tables_dir: str, start: str = SPAN_START,

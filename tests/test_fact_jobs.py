@@ -144,3 +144,31 @@ def test_upsert_keeps_latest_version(spark, request, which):
         "WHERE event_id IS NOT NULL GROUP BY event_id").fetchall())
     got = {r.event_id: r.load_id for r in out.where("event_id IS NOT NULL").collect()}
     assert got == latest
+
+
+def test_clustered_layout_sorts_each_file(spark, sf001, tmp_path):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    from meterline.operators.sinks import clustered_layout
+
+    facts = spark.read.parquet(f"{sf001}/fact_usage.parquet").select(*J.ZONE_COLUMNS)
+    root = str(tmp_path / "clustered")
+    clustered_layout(facts, root, ["facility", "event_time"])
+    files = glob.glob(f"{root}/dt=*/*.parquet")
+    assert files
+    for f in files:
+        t = pq.read_table(f, columns=["facility", "event_time"]).to_pylist()
+        keys = [(r["facility"] is None, r["facility"] or "", r["event_time"] is None,
+                 r["event_time"] or dt.datetime.min) for r in t]
+        assert keys == sorted(keys), f
+
+
+def test_day_scan_prunes_partitions(spark, sf001):
+    from meterline.plans import raw_jobs
+
+    df = raw_jobs.day_partition_scan_job(spark, sf001, "2026-01-24")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(dt" in plan and "2026-01-24" in plan
+    assert {r.dt for r in df.select("dt").distinct().collect()} == {dt.date(2026, 1, 24)}

@@ -48,8 +48,6 @@ def test_min_rows_and_required_columns(spark, tables):
             failed.append(f"min_rows ({got[d][2]})")
         if d in req and not req[d][0]:
             failed.append(f"required_columns ({req[d][1]})")
-        if d not in req:
-            failed.append("required_columns (missing=" + ",".join(CONTRACT) + ")")
         assert gate[d] == (not failed, ("QC failed: " + " | ".join(failed)) if failed else None)
 
 
@@ -169,6 +167,17 @@ def test_schema_drift(spark, tables):
     assert got == expected
 
 
+def test_gate_for_a_day_without_lines(spark):
+    # Made-up landed lines for the test: one day with lines, the next day with none.
+    line = ('{"event_id":1,"user_id":2,"event_time":"2026-01-01","product":"p","region":"r",'
+            '"facility":"f","metric_name":"plays","metric_value":1}')
+    raw = spark.createDataFrame([(1, dt.date(2026, 1, 1), line)] * 4, "line_id long, dt date, line string")
+    gate = {r.dt: (r.passed, r.message) for r in
+            R.Q.gate(R.daily_results(raw, "2026-01-01", "2026-01-02", with_extra=False), ["dt"]).collect()}
+    assert gate[dt.date(2026, 1, 1)] == (True, None)
+    assert gate[dt.date(2026, 1, 2)] == (False, "QC failed: min_rows (row_count=0, minimum=1)")
+
+
 def test_daily_suite_has_four_checks_per_day(spark, tables):
     rows = R.daily_qc_suite_job(spark, tables).collect()
     assert len(rows) == 4 * 30
