@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -109,6 +110,15 @@ def file_schema(spark: SparkSession, f: StagedFile) -> T.StructType:
     return reader.load(f.path).schema
 
 
+def file_schemas(spark: SparkSession, files: list[StagedFile], threads: int = 16
+                 ) -> list[T.StructType]:
+    """Schemas of many staged files, read concurrently (each read touches one footer or header)."""
+    if len(files) <= 1:
+        return [file_schema(spark, f) for f in files]
+    with ThreadPoolExecutor(max_workers=min(threads, len(files))) as pool:
+        return list(pool.map(lambda f: file_schema(spark, f), files))
+
+
 def file_columns(spark: SparkSession, f: StagedFile) -> list[str]:
     """Column names of one staged file, in file order."""
     return file_schema(spark, f).names
@@ -204,8 +214,7 @@ def read_staged(spark: SparkSession, files: list[StagedFile], target: T.StructTy
             continue
         by_schema: dict[str, list[StagedFile]] = defaultdict(list)
         schemas: dict[str, T.StructType] = {}
-        for f in group:
-            schema = file_schema(spark, f)
+        for f, schema in zip(group, file_schemas(spark, group)):
             m = match_columns(schema.names, target.names)
             if m["error"]:
                 errors[f.path] = m["error"]

@@ -17,7 +17,7 @@ from meterline.contract import CURATED_COLUMNS
 from meterline.operators.load import (
     LoadResult,
     StagedFile,
-    file_columns,
+    file_schemas,
     list_staged_files,
     match_columns,
     run_loads,
@@ -81,13 +81,16 @@ def match_report(spark: SparkSession, stage_root: str) -> DataFrame:
     staged file share their keys).
     """
     rows = []
-    for f in list_staged_files(spark, stage_root):
+    files = list_staged_files(spark, stage_root)
+    typed = [f for f in files if f.fmt != "json"]
+    columns = {f.path: s.names for f, s in zip(typed, file_schemas(spark, typed))}
+    for f in files:
         if f.fmt == "json":
             first = spark.read.text(f.path).limit(1).select(
                 F.json_object_keys("value").alias("k")).first()
             cols = list(first["k"]) if first and first["k"] else []
         else:
-            cols = file_columns(spark, f)
+            cols = columns[f.path]
         m = match_columns(cols, CURATED_COLUMNS)
         rows.append((f.relative, len(m["matched"]), m["missing"], m["extra"], m["error"]))
     return spark.createDataFrame(
