@@ -20,7 +20,7 @@ from meterline.operators import forecast as FO
 from meterline.operators import reports as RP
 from meterline.operators.dimensions import product_lookup, with_category, with_facility
 from meterline.operators.raw_audit import latest_per_key
-from meterline.operators.sinks import clustered_layout, overwrite_partitions
+from meterline.operators.sinks import clustered_layout, overwrite_partitions, spread_within_partitions
 from meterline.session import new_work_dir, read_table, use_utc
 
 SPAN_START = "2026-01-01"
@@ -485,20 +485,24 @@ def parquet_day_overwrite(spark: SparkSession, tables_dir: str, day: str = "2026
     """Write the fact rows as a day-partitioned zone, then replace one day with a subset."""
     facts = _facts(spark, tables_dir).select(*ZONE_COLUMNS)
     root = new_work_dir(spark, "zone")
-    overwrite_partitions(facts, root, ["dt"])
+    load_days(facts, root)
     replacement = facts.where(
         (F.col("dt") == F.lit(_dt.date.fromisoformat(day))) & (F.col("metric_name") == metric)
     )
-    overwrite_partitions(replacement, root, ["dt"])
+    load_days(replacement, root)
     return spark.read.parquet(root).select(*ZONE_COLUMNS)
 
 
 IDEMPOTENT_LOAD_SQL = ZONE_ROWS_SQL + " WHERE dt <> DATE '2026-01-12' OR metric_name = 'plays'"
 
 
-def load_days(df: DataFrame, table_root: str) -> None:
-    """Load the days present in ``df`` into a day-partitioned table, replacing those days."""
-    overwrite_partitions(df, table_root, ["dt"])
+def load_days(df: DataFrame, table_root: str, files_per_day: int = 8) -> None:
+    """Load the days present in ``df`` into a day-partitioned table, replacing those days.
+
+    Each day is spread over ``files_per_day`` writer tasks (a busy day is not one task) and
+    written only once its new files are complete.
+    """
+    overwrite_partitions(spread_within_partitions(df, ["dt"], files_per_day), table_root, ["dt"])
 
 
 def idempotent_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -528,7 +532,7 @@ def fact_upsert_by_event(spark: SparkSession, tables_dir: str) -> DataFrame:
     empty = facts.limit(0)
     merged = upsert(empty, facts, "event_id", ["loaded_at", "load_id"]).drop("loaded_at")
     table = new_work_dir(spark, "warehouse")
-    overwrite_partitions(merged, table, ["dt"])
+    load_days(merged, table)
     return spark.read.parquet(table).select(*ZONE_COLUMNS, "load_id")
 
 

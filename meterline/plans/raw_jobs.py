@@ -129,11 +129,12 @@ def rebalance_files_job(spark: SparkSession, tables_dir: str, day: str = "2026-0
     return curate_day(spark, _raw(spark, tables_dir), root, day, files=files)
 
 
-def day_partition_scan_job(spark: SparkSession, tables_dir: str, day: str = "2026-01-24") -> DataFrame:
+def day_partition_scan_job(spark: SparkSession, tables_dir: str, day: str = "2026-01-24",
+                           files_per_day: int = 8) -> DataFrame:
     """Land the raw lines as a zone partitioned by landing day, then read one day of it."""
     raw = _raw(spark, tables_dir)
     zone = new_work_dir(spark, "raw-zone")
-    overwrite_partitions(raw.repartition("dt"), zone, ["dt"])
+    overwrite_partitions(spread_within_partitions(raw, ["dt"], files_per_day), zone, ["dt"])
     return day_partition_scan(spark, zone, day).select("line_id", "dt", "source_file", "line_no", "line")
 
 
@@ -142,7 +143,7 @@ def quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = _raw(spark, tables_dir)
     good, bad = C.split_quarantine(raw, F.col("dt").cast("string"), keep=["line_id"])
     work = new_work_dir(spark, "quarantine")
-    overwrite_partitions(spread_within_partitions(good, ["dt"], 1), f"{work}/curated", ["dt"])
+    overwrite_partitions(spread_within_partitions(good, ["dt"], 8), f"{work}/curated", ["dt"])
     bad.write.mode("overwrite").parquet(f"{work}/quarantine")
     return spark.read.parquet(f"{work}/quarantine").select("line_id", "dt", "reason", "line")
 
