@@ -189,3 +189,17 @@ def test_backfill_rerun_adds_nothing_and_keeps_other_days(spark, sf001, tmp_path
     first = spark.read.parquet(root).count()
     raw_jobs.backfill(raw, root, "2026-01-10", "2026-01-12")
     assert spark.read.parquet(root).count() == first == raw.count()
+
+
+def test_curation_does_not_depend_on_session_zone(spark):
+    lines = DIRTY_DAY + ['{"event_time":"2026-03-29 01:30:00"}', '{"event_time":1769853600.25}']
+    before = [r.event_time for r in C.parse_event_time(_raw(spark, lines), keep=["line_id"])
+              .orderBy("line_id").collect()]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        after = [r.event_time for r in C.parse_event_time(_raw(spark, lines), keep=["line_id"])
+                 .orderBy("line_id").collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert before == after
+    assert before[5] == dt.datetime(2026, 3, 29, 1, 30)
