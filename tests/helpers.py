@@ -1,4 +1,4 @@
-"""Shared test helpers: plain-Python reference implementations and result comparison."""
+"""Shared test helpers: plain-Python re-implementations and result comparison."""
 
 from __future__ import annotations
 

@@ -1,5 +1,5 @@
 """Curation of raw JSON lines: parsers on hand-made edge rows, and whole tables against a
-plain-Python reference implementation."""
+plain-Python re-implementation."""
 
 import datetime as dt
 import math
@@ -96,7 +96,7 @@ def test_project_contract_keeps_json_text(spark):
     assert (r.event_id, r.region, r.facility, r.product) == ("5", '{"k":[1,2]}', "true", None)
 
 
-def _reference(rows):
+def _expected_rows(rows):
     out = []
     for line_id, dt_, line in rows:
         c = curate_line(line, str(dt_))
@@ -105,19 +105,19 @@ def _reference(rows):
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_backfill_matches_reference(spark, request, which):
+def test_backfill_matches_expected_rows(spark, request, which):
     tables = request.getfixturevalue(which)
     raw = spark.read.parquet(f"{tables}/raw_lines.parquet")
     got = C.curate_by_landing_day(raw, keep=["line_id"]).select("line_id", *CONTRACT, "run_date")
     got_rows = sorted((tuple(norm(x) for x in r) for r in got.collect()), key=lambda r: r[0])
-    expected = _reference(raw.select("line_id", "dt", "line").collect())
+    expected = _expected_rows(raw.select("line_id", "dt", "line").collect())
     assert len(got_rows) == len(expected)
     mismatches = [(a, b) for a, b in zip(got_rows, expected) if a != b]
     assert not mismatches, mismatches[:3]
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_project_contract_matches_reference(spark, request, which):
+def test_project_contract_matches_expected_rows(spark, request, which):
     tables = request.getfixturevalue(which)
     raw = spark.read.parquet(f"{tables}/raw_lines.parquet")
     got = {r.line_id: tuple(r)[1:] for r in C.project_contract(raw, keep=["line_id"]).collect()}
@@ -133,7 +133,7 @@ def test_quarantine_partitions_input(spark, sf001):
     assert good.count() + bad.count() == raw.count()
     reasons = dict(bad.groupBy("reason").count().collect())
     assert set(reasons) <= set(C.QUARANTINE_REASONS)
-    # Reference: the first failing rule per line.
+    # Expected: the first failing rule per line.
     expected = {}
     for r in raw.select("line_id", "line").collect():
         obj = parse_line(r.line)

@@ -1,4 +1,4 @@
-"""Fact-table jobs against their reference SQL (DuckDB), and models against numpy."""
+"""Fact-table jobs against their SQL run in DuckDB, and models against numpy."""
 
 import datetime as dt
 import math

@@ -20,7 +20,7 @@ def _continues(body):
     return False
 
 
-def reference(rows):
+def walk_pages(rows):
     """Kept pages per (account, day): walk each attempt from page 1 to its stop page."""
     attempts = collections.defaultdict(dict)
     for r in rows:
@@ -63,7 +63,7 @@ def tables(request):
 
 def test_extract_and_flatten(spark, tables):
     pages = spark.read.parquet(f"{tables}/api_pages.parquet")
-    _, _, kept = reference(pages.collect())
+    _, _, kept = walk_pages(pages.collect())
     got = sorted(r.fetch_id for r in P.extract_day_pages(pages).collect())
     assert got == sorted(p.fetch_id for _, ps in kept.values() for p in ps)
     recs = {(r.account_id, r.request_date, r.page, r.item_no): r.record
@@ -80,7 +80,7 @@ def test_extract_and_flatten(spark, tables):
 
 def test_page_integrity(spark, tables):
     pages = spark.read.parquet(f"{tables}/api_pages.parquet")
-    attempts, complete, kept = reference(pages.collect())
+    attempts, complete, kept = walk_pages(pages.collect())
     got = {(r.account_id, r.request_date): tuple(r)[2:] for r in P.day_status(pages).collect()}
     days = {(a, d) for (a, d, _) in attempts}
     assert set(got) == days
@@ -101,7 +101,7 @@ def test_page_integrity(spark, tables):
 
 def test_daily_ingest_and_rerun(spark, tables):
     pages = spark.read.parquet(f"{tables}/api_pages.parquet")
-    _, _, kept = reference(pages.collect())
+    _, _, kept = walk_pages(pages.collect())
     expected = collections.Counter()
     for (a, d), (_, ps) in kept.items():
         for p in ps:
