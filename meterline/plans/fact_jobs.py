@@ -19,6 +19,7 @@ from meterline.operators import fact_checks as FC
 from meterline.operators import forecast as FO
 from meterline.operators import reports as RP
 from meterline.operators.dimensions import product_lookup, with_category, with_facility
+from meterline.operators.joins import bounded_broadcast
 from meterline.operators.raw_audit import latest_per_key
 from meterline.operators.sinks import clustered_layout, overwrite_partitions, spread_within_partitions
 from meterline.session import new_work_dir, read_table, use_utc
@@ -542,7 +543,8 @@ def refresh_report_days(stored_root: str, facts: DataFrame, new_rows: DataFrame)
     The report is stored partitioned by event day (NULL day included); only touched days'
     partitions are rewritten, from all fact rows of those days.
     """
-    touched = new_rows.select(utc_date(F.col("event_time")).alias("__day")).distinct()
+    touched = bounded_broadcast(
+        new_rows.select(utc_date(F.col("event_time")).alias("__day")).distinct().cache())
     day = utc_date(F.col("event_time"))
     affected = facts.join(touched, day.eqNullSafe(F.col("__day")), "left_semi")
     overwrite_partitions(RP.media_usage(affected), stored_root, ["day"])

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from meterline.contract import CURATED_COLUMNS
 from meterline.operators import curate as C
+from meterline.operators.joins import bounded_broadcast
 from meterline.operators.sinks import empty_partition, overwrite_partitions
 from meterline.session import new_work_dir, read_table, use_utc
 from meterline.sources import pages as P
@@ -80,7 +81,8 @@ def run_ingest(spark: SparkSession, pages: DataFrame, zones: IngestZones,
     records = P.flatten_pages(P.extract_day_pages(pages, outcomes))
     land_raw_jsonl(spark, records, kept, zones.raw)
 
-    requested = pages.select("account_id", F.to_date("request_date").alias("dt")).distinct()
+    requested = bounded_broadcast(
+        pages.select("account_id", F.to_date("request_date").alias("dt")).distinct().cache())
     landed = read_raw_zone(spark, zones.raw).join(requested, RUN_KEYS, "left_semi")
     curated = C.curate(landed, F.date_format("dt", "yyyy-MM-dd"), keep=RUN_KEYS)
     counts = landed.groupBy(*RUN_KEYS).agg(F.count(F.lit(1)).alias("rows"))

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterline.operators.joins import bounded_broadcast
+
 DAY_KEYS = ["account_id", "request_date"]
 ATTEMPT_KEYS = DAY_KEYS + ["attempt"]
 
@@ -81,7 +83,9 @@ def kept_attempts(outcomes: DataFrame) -> DataFrame:
 def extract_day_pages(pages: DataFrame, outcomes: DataFrame | None = None) -> DataFrame:
     """Pages 1..stop of each (account, day)'s highest complete attempt, bodies included."""
     kept = kept_attempts(outcomes if outcomes is not None else attempt_outcomes(pages))
-    return pages.join(kept.select(*ATTEMPT_KEYS, "stop"), ATTEMPT_KEYS).where(
+    # One row per account-day: broadcast it (after a size check) so page bodies stay in place.
+    kept = bounded_broadcast(kept.select(*ATTEMPT_KEYS, "stop"))
+    return pages.join(kept, ATTEMPT_KEYS).where(
         F.col("page").between(F.lit(1), F.col("stop"))
     ).select(*DAY_KEYS, "attempt", "page", "fetch_id", "body")
 
@@ -112,8 +116,9 @@ def day_status(pages: DataFrame, outcomes: DataFrame | None = None,
     )
     kept = kept_attempts(outcomes)
     recs = records if records is not None else flatten_pages(extract_day_pages(pages, outcomes))
-    # Records compared as JSON values: the variant form orders object keys canonically.
-    canon = F.to_json(F.try_parse_json("record"))
+    # Records compared as JSON values: the variant form orders object keys canonically, and
+    # only a 32-byte digest of that form is shuffled.
+    canon = F.unhex(F.sha2(F.to_json(F.try_parse_json("record")), 256))
     repeats = recs.groupBy(*DAY_KEYS, canon.alias("__c")).agg(F.count(F.lit(1)).alias("n")) \
         .groupBy(*DAY_KEYS).agg((F.sum("n") - F.count(F.lit(1))).alias("repeated_records"))
     j = per_day.join(kept, DAY_KEYS, "left").join(repeats, DAY_KEYS, "left")
