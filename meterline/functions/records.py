@@ -106,11 +106,7 @@ def json_kind(value: Column) -> Column:
 def json_text(value: Column) -> Column:
     """Text of a JSON value: a string's content unchanged, anything else as compact JSON.
 
-    JSON null and absent values give NULL.
+    JSON null and absent values give NULL. (Reading a variant as a string does exactly this:
+    strings unquoted, numbers and booleans as written, objects and arrays as JSON.)
     """
-    kind = F.schema_of_variant(value)
-    return (
-        F.when(value.isNull() | F.is_variant_null(value), F.lit(None).cast("string"))
-        .when(kind == "STRING", F.try_variant_get(value, "$", "string"))
-        .otherwise(F.to_json(value))
-    )
+    return F.try_variant_get(value, "$", "string")
