@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from meterline.functions.records import json_text
 
 # ISO-like event time: a date, optionally a time with fraction, optionally a zone after the time.
 EVENT_TIME_PATTERN = (
@@ -100,11 +99,6 @@ def metric_value_from_json(value: Column, on_error: str = "null") -> Column:
     return _fail_or(parsed, value, "metric_value", on_error)
 
 
-def text_from_json(value: Column) -> Column:
-    """Text of a JSON value for a string field (never fails)."""
-    return json_text(value)
-
-
 _MICROS_PER_DAY = 86_400_000_000
 
 

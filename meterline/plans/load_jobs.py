@@ -6,7 +6,6 @@ either appends all of its rows or nothing: one day folder of one format by defau
 
 from __future__ import annotations
 
-import datetime as _dt
 import re
 from collections import defaultdict
 
@@ -97,9 +96,3 @@ def match_report(spark: SparkSession, stage_root: str) -> DataFrame:
         rows, "file_path string, matched int, missing array<string>, extra array<string>, "
               "error string")
 
-
-def files_in_day_range(files: list[StagedFile], last_day: str) -> list[StagedFile]:
-    """Staged files whose day folder is on or before ``last_day``."""
-    limit = _dt.date.fromisoformat(last_day)
-    return [f for f in files if day_of(f.relative) and
-            _dt.date.fromisoformat(day_of(f.relative)) <= limit]

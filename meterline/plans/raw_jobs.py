@@ -108,6 +108,27 @@ def backfill(raw: DataFrame, curated_root: str, start: str, end: str, on_error:
     overwrite_partitions(spread_within_partitions(rows, ["dt"], files_per_day), curated_root, ["dt"])
 
 
+def backfill_gated(raw: DataFrame, curated_root: str, start: str, end: str,
+                   on_error: str = "null", files_per_day: int = 8) -> DataFrame:
+    """Backfill only the days that pass their quality gate; raise naming the failed days.
+
+    The gate (min_rows, then required_columns, as in ``daily_results``) is computed in one
+    aggregation; passing days are curated and written, failed days write nothing. Returns the
+    gate table when every day passed, otherwise raises ``QualityGateError`` with the first
+    failed day's message after the passing days are written.
+    """
+    gated = Q.gate(daily_results(raw, start, end, with_extra=False), ["dt"]).cache()
+    passing = gated.where(F.col("passed")).select("dt")
+    rows = range_filter(raw, start, end).join(F.broadcast(passing), "dt", "left_semi")
+    curated = C.curate_by_landing_day(rows, on_error=on_error)
+    overwrite_partitions(spread_within_partitions(curated, ["dt"], files_per_day), curated_root,
+                         ["dt"])
+    failed = gated.where(~F.col("passed")).orderBy("dt").select("dt", "message").limit(1).collect()
+    if failed:
+        raise Q.QualityGateError(f"{failed[0]['dt']}: {failed[0]['message']}")
+    return gated
+
+
 def read_days(spark: SparkSession, root: str, start: str, end: str) -> DataFrame:
     return spark.read.parquet(root).where(
         F.col("dt").between(F.lit(_dt.date.fromisoformat(start)), F.lit(_dt.date.fromisoformat(end)))
@@ -164,12 +185,6 @@ def late_arrivals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- raw-zone checks
 
 
-def _measures_in_span(raw: DataFrame, start: str, end: str) -> DataFrame:
-    spine = Q.day_spine(raw.sparkSession, start, end)
-    measures = Q.raw_day_measures(raw)
-    return Q.fill_days(measures, spine, ["rows", "null_event_time"])
-
-
 def guard_non_empty_job(spark: SparkSession, tables_dir: str, start: str = SPAN_START,
                         end: str = SPAN_END) -> DataFrame:
     """Per day of the span: landed rows and whether the day may be curated (rows > 0)."""

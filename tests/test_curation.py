@@ -203,3 +203,36 @@ def test_curation_does_not_depend_on_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert before == after
     assert before[5] == dt.datetime(2026, 3, 29, 1, 30)
+
+
+def test_jsonl_scan_keeps_malformed_lines_as_null_rows(spark, tmp_path):
+    from meterline.sources.raw_zone import jsonl_scan, raw_lines_scan
+
+    day = tmp_path / "raw" / "dt=2026-01-31"
+    day.mkdir(parents=True)
+    (day / "media_usage.jsonl").write_text("\n".join(DIRTY_DAY) + "\n", encoding="utf-8")
+    inferred = jsonl_scan(spark, str(day))
+    assert inferred.count() == len(DIRTY_DAY)
+    assert inferred.where("event_id IS NULL AND metric_name IS NULL").count() == 1
+    lines = raw_lines_scan(spark, str(tmp_path / "raw"))
+    assert {r.dt for r in lines.collect()} == {dt.date(2026, 1, 31)}
+    curated = C.curate_by_landing_day(lines).orderBy("event_id").collect()
+    assert [r.metric_value for r in curated if r.event_id == "1"] == [12.5]
+
+
+def test_backfill_gated_skips_failed_days(spark, tmp_path):
+    from meterline.operators.quality import QualityGateError
+
+    full = ('{"event_id":%d,"user_id":2,"event_time":"2026-01-0%dT10:00:00Z","product":"p",'
+            '"region":"r","facility":"f","metric_name":"plays","metric_value":1}')
+    # Made-up landed lines for the test: day 2 lacks every "facility" key.
+    rows = [(i, dt.date(2026, 1, 1), full % (i, 1)) for i in range(5)]
+    rows += [(10 + i, dt.date(2026, 1, 2), (full % (10 + i, 2)).replace('"facility":"f",', ""))
+             for i in range(5)]
+    raw = spark.createDataFrame(rows, "line_id long, dt date, line string")
+    root = str(tmp_path / "curated")
+    with pytest.raises(QualityGateError, match="missing=facility"):
+        raw_jobs.backfill_gated(raw, root, "2026-01-01", "2026-01-02")
+    written = spark.read.parquet(root)
+    assert {r.dt for r in written.select("dt").distinct().collect()} == {dt.date(2026, 1, 1)}
+    assert written.count() == 5
