@@ -527,13 +527,41 @@ def upsert(table: DataFrame, changes: DataFrame, key: str, order_cols: list[str]
     return keyed.unionByName(both.where(F.col(key).isNull()))
 
 
-def fact_upsert_by_event(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all loads as upserts keyed by event id, in load order; return the merged table."""
+def merge_into_day_table(spark: SparkSession, table_root: str, changes: DataFrame, key: str,
+                         order_cols: list[str], partition_col: str = "dt") -> None:
+    """Upsert ``changes`` into a day-partitioned Parquet table, keyed by ``key``.
+
+    A change replaces the stored version of its key when it is later in ``order_cols``, and
+    is inserted otherwise; rows with a NULL key are always inserted. Only the day partitions
+    that hold a new row or a replaced row are rewritten (their number is bounded by the
+    calendar, so the list of days is broadcast); the merged rows are checkpointed before the
+    overwrite, so the write never reads the files it replaces.
+    """
+    table = spark.read.parquet(table_root)
+    keys = changes.where(F.col(key).isNotNull()).select(key).distinct()
+    matched_days = table.join(keys, key, "left_semi").select(partition_col)
+    days = bounded_broadcast(changes.select(partition_col).union(matched_days).distinct().cache())
+    affected = table.join(days, partition_col, "left_semi")
+    merged = upsert(affected, changes.select(*table.columns), key, order_cols).checkpoint()
+    load_days(merged, table_root)
+
+
+def fact_upsert_by_event(spark: SparkSession, tables_dir: str,
+                         second_load_from: str = "2026-01-20T00:00:00Z") -> DataFrame:
+    """Load the fact rows in two deliveries, merging the second into the table by event id.
+
+    The table starts from the rows loaded before ``second_load_from`` (latest version per
+    event); the later rows are then upserted in place. The result holds, per event id, the
+    version with the greatest (loaded_at, load_id), and every row with a NULL event id.
+    """
     facts = _facts(spark, tables_dir).select(*ZONE_COLUMNS, "load_id", "loaded_at")
-    empty = facts.limit(0)
-    merged = upsert(empty, facts, "event_id", ["loaded_at", "load_id"]).drop("loaded_at")
+    cut = _dt.datetime.fromisoformat(second_load_from.replace("Z", "+00:00"))
+    first = facts.where(F.col("loaded_at") < F.lit(cut))
+    later = facts.where(~(F.col("loaded_at") < F.lit(cut)))
+    order = ["loaded_at", "load_id"]
     table = new_work_dir(spark, "warehouse")
-    load_days(merged, table)
+    load_days(upsert(first.limit(0), first, "event_id", order), table)
+    merge_into_day_table(spark, table, later, "event_id", order)
     return spark.read.parquet(table).select(*ZONE_COLUMNS, "load_id")
 
 

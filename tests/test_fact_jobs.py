@@ -172,3 +172,21 @@ def test_day_scan_prunes_partitions(spark, sf001):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(dt" in plan and "2026-01-24" in plan
     assert {r.dt for r in df.select("dt").distinct().collect()} == {dt.date(2026, 1, 24)}
+
+
+def test_failed_day_overwrite_keeps_old_day(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    facts = spark.read.parquet(f"{sf001}/fact_usage.parquet").select(*J.ZONE_COLUMNS)
+    root = str(tmp_path / "zone")
+    J.load_days(facts, root)
+    before = rows_of(spark.read.parquet(root).select(*J.ZONE_COLUMNS))
+    day = facts.where(F.col("dt") == F.lit(dt.date(2026, 1, 15)))
+    # The replacement fails while its rows are computed, after some rows were produced.
+    broken = day.withColumn(
+        "metric_value",
+        F.when(F.col("event_id") == F.lit(day.agg(F.max("event_id")).first()[0]),
+               F.raise_error(F.lit("made-up failure"))).otherwise(F.col("metric_value")))
+    with pytest.raises(Exception, match="made-up failure"):
+        J.load_days(broken, root)
+    assert rows_of(spark.read.parquet(root).select(*J.ZONE_COLUMNS)) == before
