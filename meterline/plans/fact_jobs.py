@@ -221,6 +221,25 @@ def report_category_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RP.category_compare(with_category(facts, _catalog(spark, tables_dir)))
 
 
+LATE_FACT_ROWS_SQL = f"""
+SELECT dt, CAST(dt - {_UTC_DAY} AS INTEGER) AS lag_days, COUNT(*) AS events,
+       COUNT(DISTINCT user_id) AS users
+FROM fact_usage WHERE event_time IS NOT NULL AND dt <> {_UTC_DAY}
+GROUP BY ALL
+"""
+
+
+def late_fact_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Warehouse rows whose load day differs from their UTC event day, by load day and lag.
+
+    The warehouse counterpart of the raw zone's late-arrival count: it shows how much of each
+    loaded day belongs to other event days (late events, or events a day ahead).
+    """
+    from meterline.operators.raw_audit import late_arrivals
+
+    return late_arrivals(_facts(spark, tables_dir).select("dt", "event_time", "user_id"))
+
+
 # ---------------------------------------------------------------- forecasts
 
 _DAILY_REVENUE_SQL = f"""

@@ -22,6 +22,7 @@ PAIRS = [
     ("product_mapping", "PRODUCT_MAPPING_SQL"),
     ("report_category_compare", "CATEGORY_COMPARE_SQL"),
     ("report_forecast", "FORECAST_SQL"),
+    ("late_fact_rows", "LATE_FACT_ROWS_SQL"),
     ("report_refresh_incremental", "MEDIA_USAGE_SQL"),
     ("qc_freshness", "FRESHNESS_SQL"),
     ("qc_null_threshold", "NULL_THRESHOLD_SQL"),
