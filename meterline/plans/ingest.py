@@ -85,7 +85,7 @@ def run_ingest(spark: SparkSession, pages: DataFrame, zones: IngestZones,
         pages.select("account_id", F.to_date("request_date").alias("dt")).distinct().cache())
     landed = read_raw_zone(spark, zones.raw).join(requested, RUN_KEYS, "left_semi")
     curated = C.curate(landed, F.date_format("dt", "yyyy-MM-dd"), keep=RUN_KEYS)
-    counts = landed.groupBy(*RUN_KEYS).agg(F.count(F.lit(1)).alias("rows"))
+    counts = landed.groupBy(*RUN_KEYS).agg(F.count(F.lit(1)).alias("rows")).cache()
     passed = counts.where(F.col("rows") > 0).select(*RUN_KEYS)
     good = curated.join(passed, RUN_KEYS, "left_semi").cache()
     overwrite_partitions(good, zones.curated, RUN_KEYS)
@@ -112,8 +112,8 @@ def run_ingest(spark: SparkSession, pages: DataFrame, zones: IngestZones,
     runs = status.select("account_id", "dt", ok.alias("succeeded"), message.alias("message"),
                          F.coalesce(F.col("rows"), F.lit(0)).alias("rows"))
     overwrite_partitions(runs, zones.runs, ["dt"])
-    outcomes.unpersist()
-    kept.unpersist()
+    for cached in (outcomes, kept, counts, requested):
+        cached.unpersist()
     return spark.read.parquet(zones.runs)
 
 
