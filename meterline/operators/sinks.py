@@ -56,13 +56,15 @@ def empty_partition(spark: SparkSession, root: str, spec: dict[str, str], schema
 
 
 def clustered_layout(df: DataFrame, root: str, cluster_by: list[str], partition_col: str = "dt",
-                     files_per_partition: int = 4) -> None:
+                     ranges: int | None = None) -> None:
     """Rewrite ``df`` partitioned by ``partition_col`` and sorted within each file.
 
-    Rows are range-partitioned on (partition, cluster keys) so each file holds a narrow key range
-    and Parquet min/max statistics let filters on the cluster keys skip row groups and files.
+    Rows are range-partitioned on (partition, cluster keys) into ``ranges`` tasks (default:
+    the session's shuffle partitions, which a deployment sizes to its data), so each file holds
+    a narrow key range and Parquet min/max statistics let filters on the cluster keys skip row
+    groups and files.
     """
-    n_parts = max(1, df.sparkSession.sparkContext.defaultParallelism) * files_per_partition
+    n_parts = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [F.col(partition_col).asc_nulls_last()] + [
         F.col(c).asc_nulls_last() for c in cluster_by
     ]
