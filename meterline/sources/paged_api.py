@@ -16,8 +16,9 @@ Every response is returned as a row shaped like the ``api_pages`` table, error r
 included, so ``sources.pages`` decides which attempt is complete. A day that keeps saying
 ``has_more`` beyond ``max_pages`` raises.
 
-The transport is pluggable (option ``transport``: dotted path of a function
-``(url, headers, params, timeout) -> (status_code, body_text)``); the default uses HTTP GET.
+The transport is pluggable: a function ``(url, headers, params, timeout) -> (status_code,
+body_text)`` given with ``PagedUsageSource.with_transport(fetch)`` or as a dotted path in the
+``transport`` option; the default uses HTTP GET.
 """
 
 from __future__ import annotations
@@ -77,7 +78,7 @@ def _resolve(path: str | None):
 
 
 class PagedUsageReader(DataSourceReader):
-    def __init__(self, options: dict[str, str]):
+    def __init__(self, options: dict[str, str], transport=None):
         self.base_url = options.get("base_url", "").rstrip("/")
         self.token = options.get("token", "")
         self.accounts = [int(a) for a in options.get("accounts", "").split(",") if a.strip()]
@@ -87,7 +88,7 @@ class PagedUsageReader(DataSourceReader):
         self.timeout = float(options.get("timeout", "60"))
         self.max_pages = int(options.get("max_pages", "100000"))
         self.attempt = int(options.get("attempt", "1"))
-        self.transport = options.get("transport")
+        self.transport = transport or options.get("transport")
 
     def partitions(self):
         days = []
@@ -99,7 +100,7 @@ class PagedUsageReader(DataSourceReader):
 
     def read(self, partition):
         account, day = partition.value
-        fetch = _resolve(self.transport)
+        fetch = self.transport if callable(self.transport) else _resolve(self.transport)
         url = f"{self.base_url}/media-usage"
         headers = {"Authorization": f"Bearer {self.token}"}
         page = 1
@@ -121,6 +122,13 @@ class PagedUsageReader(DataSourceReader):
 class PagedUsageSource(DataSource):
     """Usage pages of the source API, one input partition per (account, day)."""
 
+    transport = None
+
+    @classmethod
+    def with_transport(cls, fetch) -> type["PagedUsageSource"]:
+        """This source with ``fetch`` as its transport (shipped to executors with the reader)."""
+        return type(cls.__name__, (cls,), {"transport": staticmethod(fetch)})
+
     @classmethod
     def name(cls) -> str:
         return "paged_usage"
@@ -129,4 +137,4 @@ class PagedUsageSource(DataSource):
         return PAGE_SCHEMA
 
     def reader(self, schema) -> PagedUsageReader:
-        return PagedUsageReader(self.options)
+        return PagedUsageReader(self.options, type(self).transport)

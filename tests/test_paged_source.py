@@ -1,6 +1,9 @@
 """The paged API data source, driven by a made-up transport that serves pages from memory."""
 
 import json
+import sys
+
+from pyspark import cloudpickle
 
 from meterline.sources import pages as P
 from meterline.sources.paged_api import PagedUsageSource, continues
@@ -27,11 +30,14 @@ def endless_transport(url, headers, params, timeout):
     return 200, json.dumps({"items": [{"n": params["page"]}], "has_more": True})
 
 
+# The transports below run on executors; ship this module's code with them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def _read(spark, base, accounts, transport, **extra):
-    spark.dataSource.register(PagedUsageSource)
+    spark.dataSource.register(PagedUsageSource.with_transport(transport))
     reader = (spark.read.format("paged_usage").option("token", "t0ken").option("accounts", accounts)
-              .option("start", "2026-01-05").option("end", "2026-01-06")
-              .option("transport", transport))
+              .option("start", "2026-01-05").option("end", "2026-01-06"))
     for k, v in extra.items():
         reader = reader.option(k, v)
     return reader.option("base_url", base).load()
@@ -47,7 +53,7 @@ def test_reads_pages_per_account_day(spark):
     rows = []
     for account in (101, 102):
         df = _read(spark, f"http://source.invalid/{account}", str(account),
-                   "tests.test_paged_source.fake_transport")
+                   fake_transport)
         rows += df.collect()
     got = sorted((r.account_id, r.request_date, r.page, r.status_code) for r in rows)
     assert got == [(101, "2026-01-05", 1, 200), (101, "2026-01-05", 2, 200),
@@ -64,7 +70,6 @@ def test_reads_pages_per_account_day(spark):
 def test_endless_paging_raises(spark):
     import pytest
 
-    df = _read(spark, "http://source.invalid/1", "1", "tests.test_paged_source.endless_transport",
-               max_pages="5")
+    df = _read(spark, "http://source.invalid/1", "1", endless_transport, max_pages="5")
     with pytest.raises(Exception, match="more than 5 pages"):
         df.collect()
