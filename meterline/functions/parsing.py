@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 EVENT_TIME_PATTERN = (
     r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?)?$"
 )
-_ZONED_PATTERN = r"(Z|[+-]\d{2}:\d{2})$"
-_DATE_ONLY_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
 
 # Decimal number with optional sign, fraction and exponent, as text.
 DECIMAL_TEXT_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
@@ -59,10 +57,13 @@ def _fail_or(result: Column, value: Column, what: str, on_error: str) -> Column:
 def event_time_text(text: Column) -> Column:
     """Parse ISO-like text into a timestamp; zone-less text and bare dates are read as UTC."""
     valid = text.rlike(EVENT_TIME_PATTERN)
-    zoned = F.when(text.rlike(_DATE_ONLY_PATTERN), F.concat(text, F.lit("T00:00:00Z"))).when(
-        text.rlike(_ZONED_PATTERN), text
-    ).otherwise(F.concat(text, F.lit("Z")))
-    return F.when(valid, F.try_to_timestamp(zoned))
+    # After validation the form is known from the length and the last characters alone.
+    n = F.length(text)
+    bare_date = n == 10
+    zoned = text.endswith("Z") | (F.substring(text, -3, 1) == ":") & F.substring(text, -6, 1).isin("+", "-")
+    instant = F.when(bare_date, F.concat(text, F.lit("T00:00:00Z"))).when(zoned, text) \
+        .otherwise(F.concat(text, F.lit("Z")))
+    return F.when(valid, F.try_to_timestamp(instant))
 
 
 def event_time_from_json(value: Column, on_error: str = "null") -> Column:
