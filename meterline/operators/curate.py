@@ -14,6 +14,7 @@ are looked up ignoring case, and the casts follow these rules:
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -168,19 +169,25 @@ def quarantine_reason() -> Column:
 
 
 def split_quarantine(raw: DataFrame, run_date: str | Column | None, keep: list[str] | None = None,
-                     line_col: str = "line") -> tuple[DataFrame, DataFrame]:
-    """Split raw rows into (curated rows, quarantined rows with one reason each).
+                     line_col: str = "line") -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Split raw rows into (curated rows, quarantined rows with one reason each, tagged rows).
 
-    Both outputs come from one parsed input, so they partition it exactly.
+    Both outputs come from one parsed and tagged input, so they partition it exactly. The
+    tagged rows are persisted (spilling to disk) so writing both outputs parses each line once;
+    only quarantined rows keep their raw line. Unpersist the tagged rows once both outputs
+    are written.
     """
-    tagged = with_record(raw, line_col).withColumn("reason", quarantine_reason())
-    good = tagged.where(F.col("reason").isNull()).select(
-        *(keep or []), *curated_columns(run_date), *[c for c in ["dt"] if c in raw.columns]
-    )
+    dt_cols = [c for c in ["dt"] if c in raw.columns]
+    parsed = with_record(raw, line_col).withColumn("reason", quarantine_reason())
+    tagged = parsed.select(
+        *(keep or []), *curated_columns(run_date), *dt_cols, "reason",
+        F.when(F.col("reason").isNotNull(), F.col(line_col)).alias("__line"),
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    good = tagged.where(F.col("reason").isNull()).select(*(keep or []), *CURATED_COLUMNS, *dt_cols)
     bad = tagged.where(F.col("reason").isNotNull()).select(
-        *(keep or []), *[c for c in ["dt"] if c in raw.columns], "reason", line_col
+        *(keep or []), *dt_cols, "reason", F.col("__line").alias(line_col)
     )
-    return good, bad
+    return good, bad, tagged
 
 
 __all__ = [

@@ -162,10 +162,11 @@ def day_partition_scan_job(spark: SparkSession, tables_dir: str, day: str = "202
 def quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split all raw lines into curated rows and a quarantine; return the quarantine table."""
     raw = _raw(spark, tables_dir)
-    good, bad = C.split_quarantine(raw, F.col("dt").cast("string"), keep=["line_id"])
+    good, bad, tagged = C.split_quarantine(raw, F.col("dt").cast("string"), keep=["line_id"])
     work = new_work_dir(spark, "quarantine")
     overwrite_partitions(spread_within_partitions(good, ["dt"], 8), f"{work}/curated", ["dt"])
     bad.write.mode("overwrite").parquet(f"{work}/quarantine")
+    tagged.unpersist()
     return spark.read.parquet(f"{work}/quarantine").select("line_id", "dt", "reason", "line")
 
 

@@ -129,7 +129,7 @@ def test_project_contract_matches_expected_rows(spark, request, which):
 
 def test_quarantine_partitions_input(spark, sf001):
     raw = spark.read.parquet(f"{sf001}/raw_lines.parquet")
-    good, bad = C.split_quarantine(raw, F.col("dt").cast("string"), keep=["line_id"])
+    good, bad, tagged = C.split_quarantine(raw, F.col("dt").cast("string"), keep=["line_id"])
     assert good.count() + bad.count() == raw.count()
     reasons = dict(bad.groupBy("reason").count().collect())
     assert set(reasons) <= set(C.QUARANTINE_REASONS)
