@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -73,20 +74,23 @@ def curate_day(spark: SparkSession, raw: DataFrame, curated_root: str, day: str,
     Returns the written day read back.
     """
     day_rows = day_filter(raw, day)
+    # Parse the day once: the guard and the write both read the persisted parsed rows.
+    parsed = C.with_record(day_rows).persist(StorageLevel.MEMORY_AND_DISK)
     if case_sensitive:
         rec = parse_record("line")
         conds = {name: F.map_contains_key(rec, name) for name in CONTRACT_FIELDS}
-        checked = day_rows
     else:
-        checked = with_fields(day_rows, CONTRACT_FIELDS, "line", "__f")
-        conds = {name: F.col("__f")[name].isNotNull() for name in CONTRACT_FIELDS}
+        conds = {name: F.col(C._REC)[name].isNotNull() for name in CONTRACT_FIELDS}
     flags = [F.coalesce(F.bool_or(c), F.lit(False)).alias(n) for n, c in conds.items()]
-    measures = checked.agg(F.count(F.lit(1)).alias("rows"), *flags).first()
-    if measures["rows"] == 0:
-        raise RuntimeError(f"Landed day {day} has no rows")
-    Q.guard_required_columns({n: measures[n] for n in CONTRACT_FIELDS}, f"landed day {day}")
-    curated = C.curate(day_rows, day, on_error=on_error)
-    write_day(curated, curated_root, day, files=files)
+    try:
+        measures = parsed.agg(F.count(F.lit(1)).alias("rows"), *flags).first()
+        if measures["rows"] == 0:
+            raise RuntimeError(f"Landed day {day} has no rows")
+        Q.guard_required_columns({n: measures[n] for n in CONTRACT_FIELDS}, f"landed day {day}")
+        curated = parsed.select(*C.curated_columns(day, on_error))
+        write_day(curated, curated_root, day, files=files)
+    finally:
+        parsed.unpersist()
     return day_partition_scan(spark, curated_root, day).select(*CURATED_COLUMNS)
 
 
