@@ -2,8 +2,8 @@
 
 The n-grams of every set are put in one global order, the commonest last. Two sets that are alike
 enough share one of their first n-grams in that order, so the sets are dealt to the branches of a
-trie by those n-grams. A branch with several sets is joined in two steps: first each set with the
-branch's lowest one, then only sets that the links found so far leave in different components.
+trie by those n-grams. Branches with several sets are joined in two steps: first each set with the
+most central one that it meets, then sets that the links found leave in different components.
 A group of thousands of near copies so takes about one comparison a member, and no link between
 different groups is missed. Compared sets are held in a trie, whose shared paths are matched with
 the probing set once and whose subtrees are left as soon as the n-grams that remain cannot lift
@@ -30,6 +30,9 @@ from meterline.session import read_table
 COMMON_NGRAMS = 1 << 19
 #: Sets held in one trie.
 TRIE_SETS = 256
+#: Ranges of hashes whose odd or even counts bound the difference of two sets before they meet.
+ODD_CELLS = 2048
+_CELL_SHIFT = np.uint64(64 - 11)
 #: Sets compared with one probing set by one task.
 PROBE_SETS = 4096
 
@@ -170,10 +173,19 @@ def _probed(percent: int):
 
 
 def _sets(size: int):
+    """Each text's set, and which of ``ODD_CELLS`` ranges of hashes hold an odd number of its n-grams.
+
+    Where two sets differ in a range's bit, at least one n-gram is in only one of them.
+    """
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             grams = [x for _, x in shingle_sets(batch.column("text"), size)]
-            yield pa.RecordBatch.from_arrays([pa.array([_set_id(x) for x in grams], pa.int64()), pa.array([x.tobytes() for x in grams], pa.binary())], ["set_id", "grams"])
+            odd = [np.packbits(np.bincount(x >> _CELL_SHIFT, minlength=ODD_CELLS) & 1).view(np.int64) for x in grams]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([_set_id(x) for x in grams], pa.int64()), pa.array([x.tobytes() for x in grams], pa.binary()), pa.array(odd, pa.list_(pa.int64()))],
+                ["set_id", "grams", "odd"],
+            )
 
     return run
 
@@ -183,7 +195,7 @@ def _verified(spark: SparkSession, pairs: DataFrame, sets: DataFrame, percent: i
     parts = pairs.groupBy("probe").agg(F.ceil(F.count("*") / PROBE_SETS).cast("int").alias("parts"))
     dealt = pairs.join(parts, "probe").select("probe", "set_id", F.pmod(F.xxhash64("set_id"), "parts").cast("int").alias("part"))
     probes = parts.select("probe", F.col("probe").alias("set_id"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-    rows = dealt.unionByName(probes).join(sets, "set_id")
+    rows = dealt.unionByName(probes).join(sets.select("set_id", "grams"), "set_id")
     in_turn = rows.repartition("probe", "part").sortWithinPartitions("probe", "part", F.col("set_id") != F.col("probe"))
     return written(spark, in_turn.select("probe", "set_id", "grams").mapInArrow(_probed(percent), "a long, b long"), "ngram-links")
 
@@ -203,31 +215,36 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, size: int = 5, percent
     grams = common["gram"].to_numpy().view(np.uint64)
     ranks = np.arange(len(grams), 0, -1).astype(np.uint64)
     by_hash = np.argsort(grams)
-    branches = written(spark, docs.mapInArrow(_branches(size, percent, np.stack([grams[by_hash], ranks[by_hash]])), "gram long, set_id long, n int"), "ngram-branches")
+    branches = docs.mapInArrow(_branches(size, percent, np.stack([grams[by_hash], ranks[by_hash]])), "gram long, set_id long, n int").repartition("gram")
 
     near = lambda a, b: (F.col(a) * 100 >= F.col(b) * percent) & (F.col(b) * 100 >= F.col(a) * percent)
-    shared = branches.groupBy("gram").agg(F.min(F.struct("set_id", "n")).alias("low"), F.max("set_id").alias("high")).where("low.set_id <> high").select("gram", F.col("low.set_id").alias("probe"), F.col("low.n").alias("probe_n"))
-    met = written(spark, branches.join(shared, "gram").select("gram", "set_id", "n", "probe", "probe_n").distinct(), "ngram-met")
-    first = written(spark, met.where("set_id <> probe").where(near("n", "probe_n")).select("probe", "set_id").distinct(), "ngram-pairs")
+    shared = branches.groupBy("gram").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low <> high").select("gram")
+    met = written(spark, branches.join(shared, "gram").distinct(), "ngram-met")
+    # The original of a group of copies shares more of its branches than any copy does.
+    ranked = met.join(met.groupBy("set_id").agg(F.count("*").alias("met")), "set_id")
+    centre = ranked.groupBy("gram").agg(F.max(F.struct("met", F.col("set_id").alias("probe"), F.col("n").alias("probe_n"))).alias("centre")).select("gram", "centre.*")
+    first = met.join(centre, "gram").where("set_id <> probe").where(near("n", "probe_n")).groupBy("set_id").agg(F.max(F.struct("met", "probe")).alias("best"))
+    first = written(spark, first.select("set_id", "best.probe"), "ngram-pairs")
 
     rows = described.where("gram is null").select("doc_id", "set_id", "n")
     holders = rows.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     wanted = holders.join(met.select("set_id").distinct(), "set_id").select("doc_id").where("doc_id is not null").distinct()
-    sets = written(spark, rows_of(docs, wanted, "doc_id").mapInArrow(_sets(size), "set_id long, grams binary").dropDuplicates(["set_id"]), "ngram-values")
+    sets = written(spark, rows_of(docs, wanted, "doc_id").mapInArrow(_sets(size), "set_id long, grams binary, odd array<long>").dropDuplicates(["set_id"]), "ngram-values")
     links = _verified(spark, first, sets, percent)
 
     labels = component_labels(spark, links)
     placed = met.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").select("gram", "set_id", "n", F.coalesce("root", "set_id").alias("root"))
     split = placed.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("gram")
-    open_ = written(spark, placed.join(split, "gram"), "ngram-open")
-    other = open_.select("gram", F.col("set_id").alias("probe"), F.col("n").alias("probe_n"), F.col("root").alias("probe_root"))
+    open_ = written(spark, placed.join(split, "gram").join(sets.select("set_id", "odd"), "set_id"), "ngram-open")
+    other = open_.select("gram", F.col("set_id").alias("probe"), F.col("n").alias("probe_n"), F.col("root").alias("probe_root"), F.col("odd").alias("probe_odd"))
+    differing = sum((F.bit_count(F.get("odd", F.lit(i)).bitwiseXOR(F.get("probe_odd", F.lit(i)))) for i in range(ODD_CELLS // 64)), F.lit(0))
+    meet = (F.col("gram") == F.col("of")) & (F.col("probe") < F.col("set_id")) & (F.col("root") != F.col("probe_root")) & near("n", "probe_n")
+    small_difference = differing * (100 + percent) <= (F.col("n") + F.col("probe_n")) * (100 - percent)
     second = (
-        open_.join(other, "gram")
-        .where("probe < set_id and root <> probe_root")
-        .where(near("n", "probe_n"))
+        open_.join(other.withColumnRenamed("gram", "of"), meet & small_difference)
         .select("probe", "set_id")
         .distinct()
-        .join(first, ["probe", "set_id"], "left_anti")
+        .join(first.select(F.least("probe", "set_id").alias("probe"), F.greatest("probe", "set_id").alias("set_id")), ["probe", "set_id"], "left_anti")
     )
     links = links.unionByName(_verified(spark, written(spark, second, "ngram-pairs"), sets, percent))
 
