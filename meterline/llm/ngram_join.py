@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from meterline.llm.components import component_labels
 from meterline.llm.shingles import shingle_sets
-from meterline.llm.tables import rows_of, rows_without, written
+from meterline.llm.tables import possible_rows, rows_without, written
 from meterline.session import read_table
 
 #: n-grams whose exact place at the end of the global order is kept (8 MB). The order only decides
@@ -218,7 +218,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, size: int = 5, percent
     branches = docs.mapInArrow(_branches(size, percent, np.stack([grams[by_hash], ranks[by_hash]])), "gram long, set_id long, n int").repartition("gram")
 
     near = lambda a, b: (F.col(a) * 100 >= F.col(b) * percent) & (F.col(b) * 100 >= F.col(a) * percent)
-    shared = branches.groupBy("gram").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low <> high").select("gram")
+    shared = branches.groupBy("gram").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"), F.max("n").alias("n")).where("low <> high and n > 0").select("gram")
     met = written(spark, branches.join(shared, "gram").distinct(), "ngram-met")
     # The original of a group of copies shares more of its branches than any copy does.
     ranked = met.join(met.groupBy("set_id").agg(F.count("*").alias("met")), "set_id")
@@ -227,15 +227,24 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, size: int = 5, percent
     first = written(spark, first.select("set_id", "best.probe"), "ngram-pairs")
 
     rows = described.where("gram is null").select("doc_id", "set_id", "n")
-    holders = rows.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    wanted = holders.join(met.select("set_id").distinct(), "set_id").select("doc_id").where("doc_id is not null").distinct()
-    sets = written(spark, rows_of(docs, wanted, "doc_id").mapInArrow(_sets(size), "set_id long, grams binary, odd array<long>").dropDuplicates(["set_id"]), "ngram-values")
-    links = _verified(spark, first, sets, percent)
+    holders = written(spark, rows.where("set_id is not null and doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(met.select("set_id").distinct(), "set_id"), "ngram-holders")
+
+    def sets_of(ids: DataFrame) -> DataFrame:
+        """The n-gram sets with these ids and a few more, from the text of one document each."""
+        texts = possible_rows(docs, holders.join(ids, "set_id", "left_semi").select("doc_id"), "doc_id")[0]
+        return texts.mapInArrow(_sets(size), "set_id long, grams binary, odd array<long>")
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        ids = pairs.select("set_id").unionByName(pairs.select(F.col("probe").alias("set_id")))
+        return _verified(spark, pairs, sets_of(ids), percent)
+
+    links = verified(first)
 
     labels = component_labels(spark, links)
     placed = met.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").select("gram", "set_id", "n", F.coalesce("root", "set_id").alias("root"))
     split = placed.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("gram")
-    open_ = written(spark, placed.join(split, "gram").join(sets.select("set_id", "odd"), "set_id"), "ngram-open")
+    split = written(spark, placed.join(split, "gram"), "ngram-split")
+    open_ = written(spark, split.join(sets_of(split.select("set_id")).select("set_id", "odd").dropDuplicates(["set_id"]), "set_id"), "ngram-open")
     other = open_.select("gram", F.col("set_id").alias("probe"), F.col("n").alias("probe_n"), F.col("root").alias("probe_root"), F.col("odd").alias("probe_odd"))
     differing = sum((F.bit_count(F.get("odd", F.lit(i)).bitwiseXOR(F.get("probe_odd", F.lit(i)))) for i in range(ODD_CELLS // 64)), F.lit(0))
     meet = (F.col("gram") == F.col("of")) & (F.col("probe") < F.col("set_id")) & (F.col("root") != F.col("probe_root")) & near("n", "probe_n")
@@ -246,7 +255,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, size: int = 5, percent
         .distinct()
         .join(first.select(F.least("probe", "set_id").alias("probe"), F.greatest("probe", "set_id").alias("set_id")), ["probe", "set_id"], "left_anti")
     )
-    links = links.unionByName(_verified(spark, written(spark, second, "ngram-pairs"), sets, percent))
+    links = links.unionByName(verified(written(spark, second, "ngram-pairs")))
 
     roots = rows.join(component_labels(spark, links).withColumnRenamed("node", "set_id"), "set_id", "left").select("doc_id", "n", F.coalesce("root", "set_id").alias("root"))
     lowest = roots.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))

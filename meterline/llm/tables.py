@@ -19,27 +19,21 @@ def written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def _possible(docs: DataFrame, ids: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """The rows of ``docs`` whose ``key`` may be in ``ids``, by a Bloom filter, and all others."""
+def possible_rows(docs: DataFrame, ids: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``docs`` whose ``key`` may be in ``ids``, by a Bloom filter, and all others.
+
+    Nothing is shuffled; about one in a thousand of the first rows is not in ``ids``.
+    """
     known = BloomFilter(ids.select(F.xxhash64(key).alias("h")))
     marked, hit = known.attach(docs), known.might_hold(F.xxhash64(key))
     return marked.where(hit).drop("filter_words"), marked.where(~hit).drop("filter_words")
 
 
-def rows_of(docs: DataFrame, ids: DataFrame, key: str) -> DataFrame:
-    """The rows of ``docs`` whose ``key`` is in ``ids`` (one column of that name).
-
-    A Bloom filter over the ids drops most other rows at the scan, so that only the rows wanted
-    and a few more are shuffled to the exact semi join.
-    """
-    return _possible(docs, ids, key)[0].join(ids, key, "left_semi")
-
-
 def rows_without(docs: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     """The rows of ``docs`` whose ``key`` is not in ``ids``; rows with a null key stay.
 
     Rows that a Bloom filter over the ids rules out stay where they are; only possible hits are
     shuffled to the exact anti join.
     """
-    possible, others = _possible(docs, ids, key)
+    possible, others = possible_rows(docs, ids, key)
     return others.unionByName(possible.join(ids, key, "left_anti"))
