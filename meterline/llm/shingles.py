@@ -43,7 +43,7 @@ def _tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers["base"], _powers["inverse"]
 
 
-def _chunks(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
+def chunks(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
     """Ranges of rows with about a megabyte of text each; a longer text is a range of its own."""
     first, n = 0, len(offsets) - 1
     while first < n:
@@ -53,15 +53,21 @@ def _chunks(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
         first = last
 
 
-def words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts on end, and where each text begins and the last ends; null is empty."""
+    texts = pa.concat_arrays([texts.cast(pa.large_string()).fill_null("")])
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    return np.frombuffer(texts.buffers()[2] or b"", np.uint8), offsets
+
+
+def words(texts: pa.Array, head: int | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For ranges of rows: the first row, the hashes of all words, and where each row's words begin.
 
-    The last array has one entry more than the range has rows. Null texts have no words.
+    The last array has one entry more than the range has rows. Null texts have no words. With
+    ``head``, only the first so many bytes of each word count.
     """
-    texts = pa.concat_arrays([texts.cast(pa.large_string()).fill_null("")])
-    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
-    for first, last in _chunks(offsets):
+    data, offsets = text_bytes(texts)
+    for first, last in chunks(offsets):
         ends = offsets[first : last + 1] - offsets[first]
         raw = data[offsets[first] : offsets[last]]
         if not len(raw):
@@ -73,6 +79,8 @@ def words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         inside = ~gap
         begin = np.flatnonzero(inside & (np.r_[True, gap[:-1]] | cut[:-1]))
         end = np.flatnonzero(inside & (np.r_[gap[1:], True] | cut[1:])) + 1
+        if head:
+            end = np.minimum(end, begin + head)
         power, inverse = _tables(len(raw))
         total = np.zeros(len(raw) + 1, np.uint64)
         np.cumsum(_CODES[raw] * power[: len(raw)], out=total[1:])
