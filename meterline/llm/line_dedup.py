@@ -21,6 +21,11 @@ EDITS = 2
 LEAST_LENGTH = 20
 
 
+def _with(value: Column, body) -> Column:
+    """``body`` of a value that is computed once, however often it is used."""
+    return F.transform(F.array(value), body)[0]
+
+
 def _segments(n: Column) -> list[tuple[Column, Column]]:
     """Start (from 1) and length of each segment of a line of length ``n``."""
     part = F.floor(n / (EDITS + 1)).cast("int")
@@ -59,8 +64,7 @@ def within_edits(a: Column, b: Column, edits: int = EDITS) -> Column:
     """
     band = 2 * edits + 1
     every, top = (1 << band) - 1, 1 << (band - 1)
-    rows, columns = F.split(a, ""), F.split(b, "")
-    equal = lambda char, i: reduce(lambda x, y: x + y, (F.when(F.get(rows, i + (r - edits)) == char, 1 << r).otherwise(0) for r in range(band)))
+    equal = lambda rows, char, i: reduce(lambda x, y: x + y, (F.when(F.get(rows, i + (r - edits)) == char, 1 << r).otherwise(0) for r in range(band)))
     down = lambda bits: F.shiftright(bits, 1)
     no = lambda bits: F.lit(every) - bits.bitwiseAND(F.lit(every))
 
@@ -71,17 +75,23 @@ def within_edits(a: Column, b: Column, edits: int = EDITS) -> Column:
         def moved(flat: Column) -> Column:
             right_up, right_down = s["fall"].bitwiseOR(no(flat.bitwiseOR(s["rise"]))), flat.bitwiseAND(s["rise"])
             # Along the diagonal while rows remain, then along the last row.
-            last = F.call_function("shiftright", F.lit(top), i - F.length(a) + edits + 1)
-            change = F.when(i < F.length(a) - edits, (flat < top).cast("int")).otherwise((right_up.bitwiseAND(last) > 0).cast("int") - (right_down.bitwiseAND(last) > 0).cast("int"))
+            last = F.call_function("shiftright", F.lit(top), i - here["n"] + edits + 1)
+            change = F.when(i < here["n"] - edits, (flat < top).cast("int")).otherwise((right_up.bitwiseAND(last) > 0).cast("int") - (right_down.bitwiseAND(last) > 0).cast("int"))
             return F.struct(
                 right_down.bitwiseOR(no(down(flat).bitwiseOR(right_up))).alias("rise"), down(flat).bitwiseAND(right_up).alias("fall"), (s["distance"] + change).alias("distance")
             )
 
-        return F.transform(F.array(level), moved)[0]
+        return _with(level, moved)
+
+    def unless_far(text: Column, s: Column, at: Column) -> Column:
+        """A distance that the last row, with ``edits`` steps at most each way, can't bring back stays."""
+        here = lambda: _with(F.struct(equal(text["rows"], at["char"], at["i"]).alias("same"), at["i"].alias("i"), text["n"].alias("n")), lambda here: step(s, here))
+        return F.when(s["distance"] > 4 * edits, s).otherwise(here())
 
-    steps = F.transform(F.slice(columns, 1, F.length(b)), lambda char, i: F.struct(equal(char, i).alias("same"), i.alias("i")))
+    columns = F.transform(F.slice(F.split(b, ""), 1, F.length(b)), lambda char, i: F.struct(char.alias("char"), i.alias("i")))
     start = F.struct(F.lit(every ^ ((1 << edits) - 1)).alias("rise"), F.lit(0).alias("fall"), F.lit(edits).alias("distance"))
-    return F.aggregate(steps, start, step)["distance"] <= edits
+    text = F.struct(F.split(a, "").alias("rows"), F.length(a).alias("n"))
+    return _with(text, lambda text: F.aggregate(columns, start, lambda s, at: unless_far(text, s, at)))["distance"] <= edits
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -97,10 +107,8 @@ def repeated_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     line, n = F.col("line"), F.length("line")
     sized = _lines(docs).select("line", "line_hash", "doc", "place")
-    keys = sized.select("line_hash", F.explode(F.concat(F.transform(_indexed(line, n), lambda k: F.struct(k.alias("key"), F.lit(True).alias("own"))), F.transform(_looked_up(line, n), lambda k: F.struct(k.alias("key"), F.lit(False).alias("own"))))).alias("at"))
-    keys = keys.select("line_hash", "at.*")
-    own = keys.where("own").select("key", F.col("line_hash").alias("a")).distinct()
-    other = keys.where("not own").select("key", F.col("line_hash").alias("b")).distinct()
+    own = sized.select(F.col("line_hash").alias("a"), F.explode(_with(n, lambda n: _indexed(line, n))).alias("key")).distinct()
+    other = sized.select(F.col("line_hash").alias("b"), F.explode(_with(n, lambda n: _looked_up(line, n))).alias("key")).distinct()
     pairs = written(spark, own.join(other, "key").where("a <> b").select("a", "b").distinct(), "line-pairs")
 
     met = pairs.select(F.explode(F.array("a", "b")).alias("line_hash")).distinct()
@@ -108,6 +116,8 @@ def repeated_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
     near = (
         pairs.join(texts.select(F.col("line_hash").alias("a"), F.col("line").alias("line_a")), "a")
         .join(texts.select(F.col("line_hash").alias("b"), F.col("line").alias("line_b")), "b")
+        # Comparing takes much longer than moving: a count that is stated is not coalesced.
+        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "a", "b")
         .where(within_edits(F.col("line_a"), F.col("line_b")))
         .select("a", "b")
     )
