@@ -16,13 +16,15 @@ def _col(c: Column | str) -> Column:
 def exact_sum(c: Column | str, scale: int = SUM_SCALE) -> Column:
     """Sum of non-null values that does not depend on row order.
 
-    Finite values are summed as DECIMAL(38, scale) and the total is rounded once to a double, so
-    retries and different partitionings give bit-identical results. If any value is NaN or
-    infinite the plain double sum is returned, which carries that NaN or infinity.
+    Values are summed as DECIMAL(38, scale) and the total is rounded once to a double, so retries
+    and different partitionings give bit-identical results. What a value has beyond those decimals,
+    and values too large for them, are added as doubles. If any value is NaN or infinite the plain
+    double sum is returned, which carries that NaN or infinity.
     """
     v = _col(c)
     nonfinite = F.count_if(F.isnan(v) | (F.abs(v) == F.lit(float("inf"))))
-    exact = F.sum(v.try_cast(f"decimal(38,{scale})")).cast("double")
+    exact = F.when(F.abs(v) < 1e20, v.try_cast(f"decimal(38,{scale})"))
+    exact = F.coalesce(F.sum(exact).cast("double"), F.lit(0.0)) + F.sum(v - F.coalesce(exact.cast("double"), F.lit(0.0)))
     return F.when(nonfinite > 0, F.sum(v)).otherwise(exact)
 
 

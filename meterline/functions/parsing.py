@@ -19,7 +19,7 @@ POS_INF_WORDS = ["inf", "+inf", "infinity", "+infinity"]
 NEG_INF_WORDS = ["-inf", "-infinity"]
 
 # Largest epoch-second magnitude a Spark timestamp (microseconds in a long) can hold.
-_MAX_EPOCH_SECONDS = 9_223_372_036
+_MAX_EPOCH_SECONDS = 9_223_372_036_854
 
 ON_ERROR_MODES = ("null", "fail")
 
@@ -30,7 +30,7 @@ def _check_mode(on_error: str) -> None:
 
 
 def _strip_ws(text: Column) -> Column:
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
 
 
 def _number_kind(value: Column) -> Column:
@@ -71,7 +71,8 @@ def event_time_from_json(value: Column, on_error: str = "null") -> Column:
     kind = F.schema_of_variant(value)
     seconds = F.try_variant_get(value, "$", "decimal(38,9)")
     from_number = F.when(
-        F.abs(seconds) <= F.lit(_MAX_EPOCH_SECONDS), F.timestamp_seconds(seconds)
+        F.abs(seconds) <= F.lit(_MAX_EPOCH_SECONDS),
+        F.timestamp_micros((seconds * 1_000_000).cast("bigint")),
     )
     parsed = F.when(_number_kind(value), from_number).when(
         kind == "STRING", event_time_text(F.try_variant_get(value, "$", "string"))

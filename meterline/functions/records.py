@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RECORD_TYPE = "map<string,variant>"
+_STRICT = {"allowSingleQuotes": "false"}
 
 
 def parse_record(line: Column | str) -> Column:
     """Parse JSON text into a map of top-level key to JSON value; NULL unless a JSON object."""
-    return F.from_json(F.col(line) if isinstance(line, str) else line, RECORD_TYPE)
+    return F.from_json(F.col(line) if isinstance(line, str) else line, RECORD_TYPE, _STRICT)
 
 
 def record_fields(record: Column, names: list[str]) -> Column:
@@ -61,7 +62,7 @@ def exact_fields(line: Column, names: list[str]) -> Column:
     without building them. Lines where some name is absent need the case-insensitive search
     of ``record_fields`` (a line that is not a JSON object has every field absent).
     """
-    return F.from_json(line, ", ".join(f"`{n}` variant" for n in names))
+    return F.from_json(line, ", ".join(f"`{n}` variant" for n in names), _STRICT)
 
 
 def complete(fields: Column, names: list[str]) -> Column:

@@ -22,4 +22,4 @@ def nfc(text: Column) -> Column:
 
 def product_key(text: Column) -> Column:
     """Catalog lookup key of a product text: NFC, surrounding white space removed, lower case."""
-    return F.lower(F.regexp_replace(nfc(text), r"^\s+|\s+$", ""))
+    return F.lower(F.regexp_replace(nfc(text), r"(?U)^\s+|\s+$", ""))

@@ -28,7 +28,7 @@ from meterline.functions.parsing import event_time_text, metric_value_from_json,
 from meterline.functions.records import json_text, parse_record, record_fields
 
 FORMATS = ("parquet", "json", "orc", "csv")
-READ_OPTIONS = {"csv": {"header": "true"}}
+READ_OPTIONS = {"csv": {"header": "true", "escape": '"', "multiLine": "true"}}
 
 
 @dataclass(frozen=True)

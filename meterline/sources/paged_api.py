@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import importlib
+import hashlib
 import json
 import sys
 import urllib.error
@@ -55,19 +56,12 @@ def http_transport(url: str, headers: dict, params: dict, timeout: float) -> tup
 
 
 def continues(body: str | None) -> bool:
-    """The source's continuation test on a page body: ``has_more`` true or a non-zero number."""
+    """Whether the source has a next page: absent, null, false, 0 and empty values end the extract."""
     try:
         payload = json.loads(body) if body else None
     except ValueError:
         return False
-    if not isinstance(payload, dict):
-        return False
-    more = payload.get("has_more")
-    if isinstance(more, bool):
-        return more
-    if isinstance(more, (int, float)):
-        return more != 0
-    return False
+    return isinstance(payload, dict) and bool(payload.get("has_more"))
 
 
 def _resolve(path: str | None):
@@ -110,9 +104,9 @@ class PagedUsageReader(DataSourceReader):
             params = {"date": day, "page": page, "page_size": self.page_size}
             status, body = fetch(url, headers, params, self.timeout)
             fetched = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-            # Deterministic request id from (account, attempt, day, page).
-            yymmdd = int(day.replace("-", "")[2:])
-            fetch_id = ((account * 100 + self.attempt) * 1_000_000 + yymmdd) * 100_000 + page
+            # The same request has the same id in every run.
+            digest = hashlib.sha256(f"{account} {self.attempt} {day} {page}".encode()).digest()
+            fetch_id = int.from_bytes(digest[:8]) >> 1
             yield (fetch_id, account, day, page, self.page_size, self.attempt, status, fetched, body)
             if status != 200 or not continues(body):
                 return

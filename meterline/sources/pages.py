@@ -22,16 +22,15 @@ ATTEMPT_KEYS = DAY_KEYS + ["attempt"]
 
 
 def _continues(has_more: Column) -> Column:
-    """The source's continuation test: JSON true or a non-zero number continue; all else stops."""
+    """Whether the source has a next page: absent, null, false, 0 and empty values end the extract."""
     kind = F.schema_of_variant(has_more)
-    as_bool = F.try_variant_get(has_more, "$", "boolean")
-    as_num = F.try_variant_get(has_more, "$", "double")
+    as_text = F.to_json(has_more)
     return F.coalesce(
-        F.when(kind == "BOOLEAN", as_bool)
-        .when(kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
-              | kind.startswith("DECIMAL"), as_num != 0),
+        F.when(kind == "BOOLEAN", F.try_variant_get(has_more, "$", "boolean"))
+        .when(F.is_variant_null(has_more) | as_text.isin('""', "[]", "{}"), False)
+        .otherwise(F.coalesce(F.try_variant_get(has_more, "$", "double") != 0, F.lit(True))),
         F.lit(False),
-    )
+    ) & has_more.isNotNull()
 
 
 def page_facts(pages: DataFrame) -> DataFrame:

@@ -236,3 +236,25 @@ def test_backfill_gated_skips_failed_days(spark, tmp_path):
     written = spark.read.parquet(root)
     assert {r.dt for r in written.select("dt").distinct().collect()} == {dt.date(2026, 1, 1)}
     assert written.count() == 5
+
+
+def test_sums_keep_very_large_and_very_small_values(spark):
+    from pyspark.sql import functions as F
+
+    from meterline.functions.aggregates import exact_sum
+
+    total = lambda values: spark.createDataFrame([(v,) for v in values], "v double").select(exact_sum(F.col("v"))).first()[0]
+    assert total([1e33, 5.0]) == 1e33
+    assert total([1e-7] * 10) == pytest.approx(1e-6)
+    assert total([0.1] * 10) == 1.0
+    assert total([None]) is None
+
+
+def test_epoch_seconds_beyond_2262_and_with_fine_fractions(spark):
+    from pyspark.sql import functions as F
+
+    from meterline.functions.parsing import event_time_from_json
+
+    rows = spark.createDataFrame([("10000000000",), ("1769853600.1234567",)], "v string")
+    found = rows.select(F.unix_micros(event_time_from_json(F.parse_json("v"))).alias("t")).collect()
+    assert [r.t for r in found] == [10_000_000_000_000_000, 1769853600_123456]

@@ -6,18 +6,15 @@ import json
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from meterline.plans import ingest as I
 from meterline.sources import pages as P
 from tests.helpers import curate_line, norm
 
 
 def _continues(body):
-    hm = body.get("has_more") if isinstance(body, dict) else None
-    if isinstance(hm, bool):
-        return hm
-    if isinstance(hm, (int, float)):
-        return hm != 0
-    return False
+    return isinstance(body, dict) and bool(body.get("has_more"))
 
 
 def walk_pages(rows):
@@ -149,3 +146,9 @@ def test_stop_rule_cases(spark):
     assert recs[5] == [{"a": 7}]
     status = {r.account_id: r.status for r in P.day_status(pages).collect()}
     assert status == {1: "ok", 2: "ok", 3: "empty", 4: "failed", 5: "ok"}
+
+
+def test_only_empty_values_end_an_extract(spark):
+    values = ["true", "1", '"true"', '"false"', "0.5", "[0]", "false", "0", "null", '""', "[]", "{}"]
+    rows = spark.createDataFrame([(v,) for v in values], "v string").select(P._continues(F.parse_json("v")).alias("more")).collect()
+    assert [r.more for r in rows] == [True] * 6 + [False] * 6

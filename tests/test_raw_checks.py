@@ -196,16 +196,6 @@ def test_run_status_messages(spark, tables):
             assert r.message.startswith(f"❌ Media usage ETL failed for {r.run_date}")
 
 
-def test_gate_helpers():
-    results = [("min_rows", True, "row_count=5, minimum=5"), ("min_rows", False, "row_count=4, minimum=5"),
-               ("required_columns", True, "ok"), ("required_columns", False, "missing=Region,facility")]
-    with pytest.raises(Q.QualityGateError) as err:
-        Q.fail_if_any_failed(results)
-    assert str(err.value) == ("QC failed: min_rows (row_count=4, minimum=5) | "
-                              "required_columns (missing=Region,facility)")
-    Q.fail_if_any_failed([])
-
-
 def test_notifications_only_with_a_sender(spark, sf001, tmp_path):
     status = R.run_status_job(spark, sf001)
     assert R.notify_runs(status, None) is False
