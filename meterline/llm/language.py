@@ -24,6 +24,8 @@ SAMPLE = 512
 LANDMARKS = 48
 #: Cells that n-grams are hashed to.
 CELLS = 1 << 14
+#: Texts whose cells are held at once (64 kB each).
+_ROWS = 512
 _RIDGE = 1e-3
 _LOWER = np.arange(256, dtype=np.uint32)
 _LOWER[65:91] += 32
@@ -32,7 +34,8 @@ _LOWER[65:91] += 32
 def _presence(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
     """For ranges of rows: the first row, and for each row the cells that hold one of its n-grams."""
     data, offsets = text_bytes(texts)
-    for first, last in chunks(offsets):
+    ranges = ((a, min(a + _ROWS, last)) for first, last in chunks(offsets) for a in range(first, last, _ROWS))
+    for first, last in ranges:
         raw = _LOWER[data[offsets[first] : offsets[last]]]
         codes, cells = np.zeros(len(raw), np.uint32), []
         for n in range(3):

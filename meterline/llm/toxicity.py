@@ -91,13 +91,18 @@ def _linear(features: np.ndarray, targets: np.ndarray, rounds: int = 300) -> np.
 
 
 class ToxicityModel:
-    """Learned from ``labelled`` (``doc_id``, ``text``, ``toxic`` 0 or 1; other rows are left out)."""
+    """Learned from the texts of ``docs`` (``doc_id``, ``text``) with a row in ``labels`` (``doc_id``, ``toxic``).
 
-    def __init__(self, labelled: DataFrame) -> None:
-        usable = labelled.where("text is not null and doc_id is not null and toxic in (0, 1)")
+    Labels other than 0 and 1, and null texts, are left out.
+    """
+
+    def __init__(self, docs: DataFrame, labels: DataFrame) -> None:
+        texts = docs.where("text is not null").select("doc_id", "text")
+        usable = labels.where("toxic in (0, 1)").select("doc_id", "toxic").join(texts.select("doc_id"), "doc_id", "left_semi")
         turn = "row_number() over (partition by toxic order by xxhash64(doc_id), doc_id) as turn"
-        chosen = usable.selectExpr("doc_id", "toxic", turn).where(F.col("turn") <= SAMPLE).select("doc_id")
-        sample = usable.join(F.broadcast(chosen), "doc_id", "left_semi").select("toxic", "text")
+        # Only ids are shuffled; the chosen ones, at most SAMPLE of either kind, go to where the texts are.
+        chosen = usable.selectExpr("doc_id", "toxic", turn).where(F.col("turn") <= SAMPLE).select("doc_id", "toxic")
+        sample = texts.join(F.broadcast(chosen), "doc_id").select("toxic", "text")
         totals = sample.agg(F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic"), F.count("*").alias("all")).first()
         counts = sample.mapInArrow(_counts, "term long, toxic long, other long").groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
         # Shares of the toxic and of the other texts that hold a term; innocent terms are no evidence.
@@ -140,5 +145,4 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores of the ``documents`` table, learned from four fifths of its ``labels``."""
     docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
     test = held_out(F.col("doc_id"), 5, 0)
-    labelled = labels.where(~test).select("doc_id", "toxic").join(docs.select("doc_id", "text"), "doc_id")
-    return score_toxicity(docs, ToxicityModel(labelled)).select("doc_id", test.alias("held_out"), "score", "predicted")
+    return score_toxicity(docs, ToxicityModel(docs, labels.where(~test))).select("doc_id", test.alias("held_out"), "score", "predicted")

@@ -172,13 +172,13 @@ def test_languages_and_toxicity_on_texts_not_learned(spark):
     found = {r.doc_id: r.lang_pred for r in identify_languages(docs, LanguageModel(docs.where("doc_id < 100"))).collect()}
     assert found == {**{i: lang for i, _, lang in rows}, 200: "und", 201: "und"}
     marked = spark.createDataFrame([(i, t + (" you blockhead" if i % 5 == 0 else ""), int(i % 5 == 0)) for i, t, _ in rows], "doc_id long, text string, toxic int")
-    scores = {r.doc_id: r.predicted for r in score_toxicity(marked, ToxicityModel(marked.where("doc_id < 100"))).collect()}
+    scores = {r.doc_id: r.predicted for r in score_toxicity(marked, ToxicityModel(marked, marked.where("doc_id < 100"))).collect()}
     assert scores == {i: int(i % 5 == 0) for i in range(200)}
 
 
 def test_empty_tables(spark):
     docs = _docs(spark, []).select("*", F.lit("en").alias("lang"), F.lit("s").alias("source"), F.lit(1).alias("toxic"))
     benchmark = spark.createDataFrame([], "item_id long, text string")
-    outputs = [near_duplicates(spark, docs), remove_repeated_lines(spark, docs), mix_sources(spark, docs), find_personal_data(spark, docs), find_leaks(spark, docs, benchmark), identify_languages(docs, LanguageModel(docs)), score_toxicity(docs, ToxicityModel(docs))]
+    outputs = [near_duplicates(spark, docs), remove_repeated_lines(spark, docs), mix_sources(spark, docs), find_personal_data(spark, docs), find_leaks(spark, docs, benchmark), identify_languages(docs, LanguageModel(docs)), score_toxicity(docs, ToxicityModel(docs, docs))]
     assert [x.count() for x in outputs] == [0] * 7
     assert near_vectors(spark, spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
