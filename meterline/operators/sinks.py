@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterline.session import path_exists
+
 
 def overwrite_partitions(df: DataFrame, root: str, partition_cols: list[str], fmt: str = "parquet",
                          **options: str) -> None:
@@ -21,15 +23,33 @@ def overwrite_partitions(df: DataFrame, root: str, partition_cols: list[str], fm
        .save(root))
 
 
-def spread_within_partitions(df: DataFrame, partition_cols: list[str], files: int) -> DataFrame:
-    """Spread each partition's rows over ``files`` writer tasks, deterministically.
+def replace_partitions(df: DataFrame, root: str, targets: DataFrame, filled: DataFrame | None = None,
+                       fmt: str = "parquet") -> None:
+    """Make ``df`` the whole content of the partitions listed in ``targets``, which end up empty without rows.
 
-    The bucket is a hash of the whole row, so a retried task sends every row to the same file
-    again (no loss or duplication after an executor is lost), and one hot day is split over
-    ``files`` tasks instead of one.
+    The columns of ``targets`` are the partition columns. ``filled`` names the partitions that
+    have rows in ``df``, where that is cheaper to know than from ``df`` itself. Only partitions
+    that hold something now and nothing afterwards take a (tiny) write of their own.
+    """
+    spark, keys = df.sparkSession, targets.columns
+    filled = (df if filled is None else filled).select(*keys)
+    emptied = targets.subtract(filled).collect()
+    overwrite_partitions(df, root, keys, fmt)
+    rest = df.drop(*keys).schema
+    for row in emptied:
+        values = ("__HIVE_DEFAULT_PARTITION__" if row[k] is None else row[k] for k in keys)
+        path = root + "".join(f"/{k}={v}" for k, v in zip(keys, values, strict=True))
+        if path_exists(spark, path):
+            spark.createDataFrame([], rest).write.mode("overwrite").format(fmt).save(path)
+
+
+def sized_within_partitions(df: DataFrame, partition_cols: list[str]) -> DataFrame:
+    """Bring each partition's rows together in writer tasks of the advisory size.
+
+    Adaptive execution splits a busy day over as many tasks as its size asks for and lets small
+    days share one.
     """
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files))
-    return df.repartition(*[F.col(c) for c in partition_cols], bucket)
+    return df.hint("rebalance", *partition_cols)
 
 
 def rebalance(df: DataFrame, files: int = 8) -> DataFrame:
@@ -48,13 +68,6 @@ def write_day(df: DataFrame, root: str, day: str, files: int = 8, fmt: str = "pa
     return f"{root}/dt={day}"
 
 
-def empty_partition(spark: SparkSession, root: str, spec: dict[str, str], schema: str,
-                    fmt: str = "text") -> None:
-    """Replace one partition folder with an empty one (a landed day that returned no records)."""
-    path = root + "".join(f"/{k}={v}" for k, v in spec.items())
-    spark.createDataFrame([], schema).write.mode("overwrite").format(fmt).save(path)
-
-
 def clustered_layout(df: DataFrame, root: str, cluster_by: list[str], partition_col: str = "dt",
                      ranges: int | None = None) -> None:
     """Rewrite ``df`` partitioned by ``partition_col`` and sorted within each file.

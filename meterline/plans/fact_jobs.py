@@ -21,7 +21,7 @@ from meterline.operators import reports as RP
 from meterline.operators.dimensions import product_lookup, with_category, with_facility
 from meterline.operators.joins import bounded_broadcast
 from meterline.operators.raw_audit import latest_per_key
-from meterline.operators.sinks import clustered_layout, overwrite_partitions, spread_within_partitions
+from meterline.operators.sinks import clustered_layout, overwrite_partitions, replace_partitions, sized_within_partitions
 from meterline.session import new_work_dir, read_table, use_utc
 
 SPAN_START = "2026-01-01"
@@ -509,20 +509,25 @@ def parquet_day_overwrite(spark: SparkSession, tables_dir: str, day: str = "2026
     replacement = facts.where(
         (F.col("dt") == F.lit(_dt.date.fromisoformat(day))) & (F.col("metric_name") == metric)
     )
-    load_days(replacement, root)
+    load_days(replacement, root, [_dt.date.fromisoformat(day)])
     return spark.read.parquet(root).select(*ZONE_COLUMNS)
 
 
 IDEMPOTENT_LOAD_SQL = ZONE_ROWS_SQL + " WHERE dt <> DATE '2026-01-12' OR metric_name = 'plays'"
 
 
-def load_days(df: DataFrame, table_root: str, files_per_day: int = 8) -> None:
-    """Load the days present in ``df`` into a day-partitioned table, replacing those days.
+def load_days(df: DataFrame, table_root: str, days: list[_dt.date] | None = None) -> None:
+    """Load ``df`` into a day-partitioned table, replacing the days that it holds.
 
-    Each day is spread over ``files_per_day`` writer tasks (a busy day is not one task) and
-    written only once its new files are complete.
+    ``days`` lists the days that the load covers: one of them without rows in ``df`` ends up
+    empty. A day's old files go only once its new files are complete.
     """
-    overwrite_partitions(spread_within_partitions(df, ["dt"], files_per_day), table_root, ["dt"])
+    sized = sized_within_partitions(df, ["dt"])
+    if days is None:
+        overwrite_partitions(sized, table_root, ["dt"])
+    else:
+        targets = df.sparkSession.createDataFrame([(d,) for d in days], "dt date")
+        replace_partitions(sized, table_root, targets, filled=df)
 
 
 def idempotent_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -531,8 +536,8 @@ def idempotent_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = new_work_dir(spark, "warehouse")
     load_days(facts, table)
     d12, d20 = _dt.date(2026, 1, 12), _dt.date(2026, 1, 20)
-    load_days(facts.where((F.col("dt") == F.lit(d12)) & (F.col("metric_name") == "plays")), table)
-    load_days(facts.where(F.col("dt") == F.lit(d20)), table)
+    load_days(facts.where((F.col("dt") == F.lit(d12)) & (F.col("metric_name") == "plays")), table, [d12])
+    load_days(facts.where(F.col("dt") == F.lit(d20)), table, [d20])
     return spark.read.parquet(table).select(*ZONE_COLUMNS)
 
 
@@ -559,10 +564,12 @@ def merge_into_day_table(spark: SparkSession, table_root: str, changes: DataFram
     table = spark.read.parquet(table_root)
     keys = changes.where(F.col(key).isNotNull()).select(key).distinct()
     matched_days = table.join(keys, key, "left_semi").select(partition_col)
-    days = bounded_broadcast(changes.select(partition_col).union(matched_days).distinct().cache())
-    affected = table.join(days, partition_col, "left_semi")
+    days = changes.select(partition_col).union(matched_days).distinct().checkpoint()
+    named = bounded_broadcast(days.select(F.col(partition_col).alias("__day")))
+    affected = table.join(named, F.col(partition_col).eqNullSafe(F.col("__day")), "left_semi")
     merged = upsert(affected, changes.select(*table.columns), key, order_cols).checkpoint()
-    load_days(merged, table_root)
+    # A day whose only rows moved to another day is replaced too, by nothing.
+    replace_partitions(sized_within_partitions(merged, [partition_col]), table_root, days, filled=merged)
 
 
 def fact_upsert_by_event(spark: SparkSession, tables_dir: str,

@@ -13,16 +13,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from meterline.contract import CURATED_COLUMNS
+from meterline.contract import CURATED_COLUMNS, CURATED_SCHEMA
 from meterline.operators import curate as C
-from meterline.operators.joins import bounded_broadcast
-from meterline.operators.sinks import empty_partition, overwrite_partitions
+from meterline.operators.sinks import overwrite_partitions, replace_partitions
 from meterline.session import new_work_dir, read_table, use_utc
 from meterline.sources import pages as P
 
 RUN_KEYS = ["account_id", "dt"]
 WAREHOUSE_COLUMNS = ["account_id", "dt"] + CURATED_COLUMNS
+WAREHOUSE_SCHEMA = StructType([*CURATED_SCHEMA.fields]).add("account_id", "long").add("dt", "date")
+RUNS_SCHEMA = "succeeded boolean, message string, rows bigint, account_id bigint, dt date"
 
 
 @dataclass(frozen=True)
@@ -47,20 +49,26 @@ def land_raw_jsonl(spark: SparkSession, records: DataFrame, kept: DataFrame, raw
     folder (so stale lines from an earlier landing cannot pass later checks). Days without a
     complete extract are not in ``kept`` and land nothing.
     """
-    lines = records.select(
-        "account_id", F.to_date("request_date").alias("dt"),
-        F.coalesce(F.col("record"), F.lit("null")).alias("value"),
-    )
-    overwrite_partitions(lines, raw_root, RUN_KEYS, fmt="text")
-    empty_days = kept.where(F.col("items") == 0).select("account_id", "request_date").collect()
-    for row in empty_days:
-        empty_partition(spark, raw_root, {"account_id": str(row["account_id"]),
-                                          "dt": row["request_date"]}, "value string")
+    lines = _lines(records).withColumnRenamed("line", "value")
+    replace_partitions(lines, raw_root, _runs_of(kept), _runs_of(kept.where("items > 0")), fmt="text")
+
+
+def _runs_of(kept: DataFrame) -> DataFrame:
+    """The account and requested day of each row."""
+    return kept.select("account_id", F.to_date("request_date").alias("dt"))
+
+
+def _lines(records: DataFrame) -> DataFrame:
+    """The records as the raw zone holds them: ``account_id``, ``dt``, ``line``."""
+    return records.select("account_id", F.to_date("request_date").alias("dt"),
+                          F.coalesce(F.col("record"), F.lit("null")).alias("line"))
 
 
 def read_raw_zone(spark: SparkSession, raw_root: str) -> DataFrame:
     """Landed lines with their run keys: ``account_id``, ``dt``, ``line``."""
     df = spark.read.option("basePath", raw_root).text(raw_root)
+    if "dt" not in df.columns:  # nothing has landed so far
+        return spark.createDataFrame([], "account_id bigint, dt date, line string")
     return df.select(F.col("account_id").cast("bigint"), F.col("dt").cast("date"),
                      F.col("value").alias("line"))
 
@@ -81,28 +89,21 @@ def run_ingest(spark: SparkSession, pages: DataFrame, zones: IngestZones,
     records = P.flatten_pages(P.extract_day_pages(pages, outcomes))
     land_raw_jsonl(spark, records, kept, zones.raw)
 
-    requested = bounded_broadcast(
-        pages.select("account_id", F.to_date("request_date").alias("dt")).distinct().cache())
-    landed = read_raw_zone(spark, zones.raw).join(requested, RUN_KEYS, "left_semi")
-    curated = C.curate(landed, F.date_format("dt", "yyyy-MM-dd"), keep=RUN_KEYS)
-    counts = landed.groupBy(*RUN_KEYS).agg(F.count(F.lit(1)).alias("rows")).cache()
-    passed = counts.where(F.col("rows") > 0).select(*RUN_KEYS)
-    good = curated.join(passed, RUN_KEYS, "left_semi").cache()
-    overwrite_partitions(good, zones.curated, RUN_KEYS)
-
-    to_load = spark.read.parquet(zones.curated).join(passed, RUN_KEYS, "left_semi") \
-        .select(*WAREHOUSE_COLUMNS)
+    # Only the records of attempts kept in this run go on; a failed extract has none, whatever an
+    # earlier run landed for its day.
+    curated = C.curate(_lines(records), F.date_format("dt", "yyyy-MM-dd"), keep=RUN_KEYS)
+    good = curated.select(*WAREHOUSE_COLUMNS).cache()
+    extracted, filled = _runs_of(kept), _runs_of(kept.where("items > 0"))
+    replace_partitions(good, zones.curated, extracted, filled)
     if load_mode == "append":
-        to_load.write.mode("append").partitionBy(*RUN_KEYS).parquet(zones.warehouse)
+        good.write.mode("append").partitionBy(*RUN_KEYS).parquet(zones.warehouse)
     else:
-        overwrite_partitions(to_load, zones.warehouse, RUN_KEYS)
+        replace_partitions(good, zones.warehouse, extracted, filled)
     good.unpersist()
 
-    days = pages.select(*P.DAY_KEYS).distinct().select(
-        "account_id", F.to_date("request_date").alias("dt"), "request_date")
-    status = days.join(kept.select("account_id", F.to_date("request_date").alias("dt"),
-                                   F.lit(True).alias("extracted")), RUN_KEYS, "left") \
-        .join(counts, RUN_KEYS, "left")
+    found = kept.select("account_id", F.to_date("request_date").alias("dt"),
+                        F.col("items").alias("rows"), F.lit(True).alias("extracted"))
+    status = _runs_of(outcomes).distinct().join(found, RUN_KEYS, "left")
     ok = F.coalesce(F.col("extracted"), F.lit(False)) & (F.coalesce(F.col("rows"), F.lit(0)) > 0)
     message = (
         F.when(~F.coalesce(F.col("extracted"), F.lit(False)), F.lit("no complete extract attempt"))
@@ -110,16 +111,15 @@ def run_ingest(spark: SparkSession, pages: DataFrame, zones: IngestZones,
         .otherwise(F.lit("loaded"))
     )
     runs = status.select("account_id", "dt", ok.alias("succeeded"), message.alias("message"),
-                         F.coalesce(F.col("rows"), F.lit(0)).alias("rows"))
-    overwrite_partitions(runs, zones.runs, ["dt"])
-    for cached in (outcomes, kept, counts, requested):
+                         F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"))
+    overwrite_partitions(runs, zones.runs, RUN_KEYS)
+    for cached in (outcomes, kept):
         cached.unpersist()
-    return spark.read.parquet(zones.runs)
+    return spark.read.schema(RUNS_SCHEMA).parquet(zones.runs)
 
 
 def read_warehouse(spark: SparkSession, zones: IngestZones) -> DataFrame:
-    return spark.read.parquet(zones.warehouse).select(
-        F.col("account_id").cast("bigint"), F.col("dt").cast("date"), *CURATED_COLUMNS)
+    return spark.read.schema(WAREHOUSE_SCHEMA).parquet(zones.warehouse).select(*WAREHOUSE_COLUMNS)
 
 
 def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from meterline.functions.records import json_text, parse_record, with_fields
 from meterline.operators import curate as C
 from meterline.operators import quality as Q
 from meterline.operators import raw_audit as A
-from meterline.operators.sinks import overwrite_partitions, spread_within_partitions, write_day
+from meterline.operators.sinks import overwrite_partitions, replace_partitions, sized_within_partitions, write_day
 from meterline.session import new_work_dir, read_table, use_utc
 from meterline.sources.raw_zone import day_filter, day_partition_scan, range_filter
 
@@ -101,19 +101,21 @@ def curate_day_job(spark: SparkSession, tables_dir: str, day: str = "2026-01-15"
     return curate_day(spark, _raw(spark, tables_dir), root, day, on_error)
 
 
-def backfill(raw: DataFrame, curated_root: str, start: str, end: str, on_error: str = "null",
-             files_per_day: int = 8) -> None:
+def backfill(raw: DataFrame, curated_root: str, start: str, end: str, on_error: str = "null") -> None:
     """Curate landed days ``start``..``end`` in one job and replace exactly those days.
 
-    Each row's ``run_date`` is its own landing day. Dynamic partition overwrite replaces the
-    days that have rows and leaves every other day's files as they were, so reruns add nothing.
+    Each row's ``run_date`` is its own landing day. A day of the range without landed lines ends
+    up empty; days outside the range keep their files, so reruns add nothing.
     """
-    rows = C.curate_by_landing_day(range_filter(raw, start, end), on_error=on_error)
-    overwrite_partitions(spread_within_partitions(rows, ["dt"], files_per_day), curated_root, ["dt"])
+    landed = range_filter(raw, start, end)
+    rows = C.curate_by_landing_day(landed, on_error=on_error)
+    days = raw.sparkSession.range(1).select(
+        F.explode(F.sequence(F.to_date(F.lit(start)), F.to_date(F.lit(end)))).alias("dt"))
+    replace_partitions(sized_within_partitions(rows, ["dt"]), curated_root, days, filled=landed)
 
 
 def backfill_gated(raw: DataFrame, curated_root: str, start: str, end: str,
-                   on_error: str = "null", files_per_day: int = 8) -> DataFrame:
+                   on_error: str = "null") -> DataFrame:
     """Backfill only the days that pass their quality gate; raise naming the failed days.
 
     The gate (min_rows, then required_columns, as in ``daily_results``) is computed in one
@@ -125,8 +127,7 @@ def backfill_gated(raw: DataFrame, curated_root: str, start: str, end: str,
     passing = gated.where(F.col("passed")).select("dt")
     rows = range_filter(raw, start, end).join(F.broadcast(passing), "dt", "left_semi")
     curated = C.curate_by_landing_day(rows, on_error=on_error)
-    overwrite_partitions(spread_within_partitions(curated, ["dt"], files_per_day), curated_root,
-                         ["dt"])
+    overwrite_partitions(sized_within_partitions(curated, ["dt"]), curated_root, ["dt"])
     failed = gated.where(~F.col("passed")).orderBy("dt").select("dt", "message").limit(1).collect()
     if failed:
         raise Q.QualityGateError(f"{failed[0]['dt']}: {failed[0]['message']}")
@@ -154,12 +155,11 @@ def rebalance_files_job(spark: SparkSession, tables_dir: str, day: str = "2026-0
     return curate_day(spark, _raw(spark, tables_dir), root, day, files=files)
 
 
-def day_partition_scan_job(spark: SparkSession, tables_dir: str, day: str = "2026-01-24",
-                           files_per_day: int = 8) -> DataFrame:
+def day_partition_scan_job(spark: SparkSession, tables_dir: str, day: str = "2026-01-24") -> DataFrame:
     """Land the raw lines as a zone partitioned by landing day, then read one day of it."""
     raw = _raw(spark, tables_dir)
     zone = new_work_dir(spark, "raw-zone")
-    overwrite_partitions(spread_within_partitions(raw, ["dt"], files_per_day), zone, ["dt"])
+    overwrite_partitions(sized_within_partitions(raw, ["dt"]), zone, ["dt"])
     return day_partition_scan(spark, zone, day).select("line_id", "dt", "source_file", "line_no", "line")
 
 
@@ -168,7 +168,7 @@ def quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = _raw(spark, tables_dir)
     good, bad, tagged = C.split_quarantine(raw, F.col("dt").cast("string"), keep=["line_id"])
     work = new_work_dir(spark, "quarantine")
-    overwrite_partitions(spread_within_partitions(good, ["dt"], 8), f"{work}/curated", ["dt"])
+    overwrite_partitions(sized_within_partitions(good, ["dt"]), f"{work}/curated", ["dt"])
     bad.write.mode("overwrite").parquet(f"{work}/quarantine")
     tagged.unpersist()
     return spark.read.parquet(f"{work}/quarantine").select("line_id", "dt", "reason", "line")

@@ -191,3 +191,14 @@ def test_failed_day_overwrite_keeps_old_day(spark, sf001, tmp_path):
     with pytest.raises(Exception, match="made-up failure"):
         J.load_days(broken, root)
     assert rows_of(spark.read.parquet(root).select(*J.ZONE_COLUMNS)) == before
+
+
+def test_days_left_without_rows_are_emptied(spark, tmp_path):
+    root = str(tmp_path / "table")
+    rows = lambda *x: spark.createDataFrame([(e, v, d and dt.date(2026, 1, d)) for e, v, d in x], "event_id string, v int, dt date")
+    held = lambda: sorted(((r.event_id, r.v, r.dt and r.dt.day) for r in spark.read.parquet(root).collect()), key=str)
+    J.load_days(rows(("a", 1, 1), ("b", 1, 2), (None, 1, None)), root)
+    J.merge_into_day_table(spark, root, rows(("a", 2, 3), (None, 2, None)), "event_id", ["v"])
+    assert held() == sorted([("a", 2, 3), ("b", 1, 2), (None, 1, None), (None, 2, None)], key=str)
+    J.load_days(rows(("c", 1, 3)).limit(0), root, [dt.date(2026, 1, 2), dt.date(2026, 1, 9)])
+    assert held() == sorted([("a", 2, 3), (None, 1, None), (None, 2, None)], key=str)

@@ -152,3 +152,20 @@ def test_only_empty_values_end_an_extract(spark):
     values = ["true", "1", '"true"', '"false"', "0.5", "[0]", "false", "0", "null", '""', "[]", "{}"]
     rows = spark.createDataFrame([(v,) for v in values], "v string").select(P._continues(F.parse_json("v")).alias("more")).collect()
     assert [r.more for r in rows] == [True] * 6 + [False] * 6
+
+
+def test_reruns_replace_or_leave_a_day(spark, tmp_path):
+    # Made-up responses of one account: a day is loaded, fails on a rerun, and then turns out empty.
+    zones = I.IngestZones.under(str(tmp_path))
+    item = '{"items": [{"event_id": "e1"}]}'
+    day = lambda attempt, *pages: _pages_df(spark, {(7, "2026-01-01", attempt): pages})
+
+    def run(pages, mode):
+        runs = [(r.succeeded, r.message, r.rows) for r in I.run_ingest(spark, pages, zones, mode).collect()]
+        return runs, [r.event_id for r in I.read_warehouse(spark, zones).collect()], I.read_raw_zone(spark, zones.raw).count()
+
+    failed = (False, "no complete extract attempt", 0)
+    assert run(day(1, (503, None)), "append") == ([failed], [], 0)
+    assert run(day(2, (200, item)), "append") == ([(True, "loaded", 1)], ["e1"], 1)
+    assert run(day(3, (503, None)), "append") == ([failed], ["e1"], 1)
+    assert run(day(4, (200, '{"items": []}')), "replace") == ([(False, "curated output has no rows", 0)], [], 0)
