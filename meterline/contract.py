@@ -36,8 +36,5 @@ CURATED_SCHEMA = T.StructType(
 
 CURATED_COLUMNS = [f.name for f in CURATED_SCHEMA.fields]
 
-# Metric names that carry special meaning in reports and checks.
-REVENUE_METRIC = "revenue"
-VISIT_METRIC = "video_visit"
-WATCH_METRIC = "watch_minutes"
+# Metric names that the source is known to send.
 KNOWN_METRICS = ["watch_minutes", "plays", "video_visit", "revenue", "downloads", "ad_impressions"]

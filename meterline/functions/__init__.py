@@ -6,8 +6,6 @@ the only Python helper is Unicode normalisation, applied to distinct values only
 
 from meterline.functions.records import (
     parse_record,
-    record_field,
-    record_has_key,
     json_kind,
     json_text,
 )
@@ -16,18 +14,14 @@ from meterline.functions.parsing import (
     metric_value_from_json,
     utc_date,
     metric_key,
-    days_between,
 )
 
 __all__ = [
     "parse_record",
-    "record_field",
-    "record_has_key",
     "json_kind",
     "json_text",
     "event_time_from_json",
     "metric_value_from_json",
     "utc_date",
     "metric_key",
-    "days_between",
 ]

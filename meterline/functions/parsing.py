@@ -119,8 +119,3 @@ def loose_text(text: Column) -> Column:
 def metric_key(name: Column) -> Column:
     """Metric name compared loosely: surrounding white space removed, lower case."""
     return loose_text(name)
-
-
-def days_between(later: Column, earlier: Column) -> Column:
-    """Whole days from ``earlier`` to ``later`` (dates)."""
-    return F.datediff(later, earlier)

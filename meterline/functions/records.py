@@ -73,23 +73,6 @@ def complete(fields: Column, names: list[str]) -> Column:
     return cond
 
 
-def _matches(record: Column, name: str) -> Column:
-    return F.filter(F.map_entries(record), lambda e: F.lower(e["key"]) == name.lower())
-
-
-def record_field(record: Column, name: str) -> Column:
-    """The variant value of the first key equal to ``name`` ignoring case (NULL if absent)."""
-    return F.get(_matches(record, name), 0)["value"]
-
-
-def record_has_key(record: Column, name: str) -> Column:
-    """True when the record holds a key equal to ``name`` ignoring case, whatever its value.
-
-    NULL for lines that are not JSON objects.
-    """
-    return F.size(_matches(record, name)) > 0
-
-
 def json_kind(value: Column) -> Column:
     """JSON kind of a variant: number, string, boolean, object, array or null (NULL if absent)."""
     t = F.schema_of_variant(value)

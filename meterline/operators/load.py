@@ -112,11 +112,20 @@ def file_schema(spark: SparkSession, f: StagedFile) -> T.StructType:
 
 def file_schemas(spark: SparkSession, files: list[StagedFile], threads: int = 16
                  ) -> list[T.StructType]:
-    """Schemas of many staged files, read concurrently (each read touches one footer or header)."""
-    if len(files) <= 1:
-        return [file_schema(spark, f) for f in files]
-    with ThreadPoolExecutor(max_workers=min(threads, len(files))) as pool:
-        return list(pool.map(lambda f: file_schema(spark, f), files))
+    """Schemas of many staged files, read concurrently (each read touches one footer or header).
+
+    Names are told apart by case meanwhile: a file whose columns differ only by case has a schema
+    to report instead of ending the load.
+    """
+    if not files:
+        return []
+    before = spark.conf.get("spark.sql.caseSensitive")
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        with ThreadPoolExecutor(max_workers=min(threads, len(files))) as pool:
+            return list(pool.map(lambda f: file_schema(spark, f), files))
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", before)
 
 
 def file_columns(spark: SparkSession, f: StagedFile) -> list[str]:
@@ -218,6 +227,9 @@ def read_staged(spark: SparkSession, files: list[StagedFile], target: T.StructTy
             m = match_columns(schema.names, target.names)
             if m["error"]:
                 errors[f.path] = m["error"]
+                # Its records are counted, though none can be matched.
+                counted = spark.read.format(fmt).options(**READ_OPTIONS.get(fmt, {})).schema("unmatched string").load(f.path)
+                parts.append(_project_typed(counted, {}, target, fmt))
                 continue
             key = schema.json()
             schemas[key] = schema

@@ -102,3 +102,12 @@ def test_failed_load_leaves_table_unchanged(spark, tmp_path):
     result = J.load_matching(spark, stage, table, r".*dt=2026-01-02/.*\.parquet")
     assert [r.loaded for r in result.loads.collect()] == [False]
     assert sorted(str(tuple(r)) for r in J.read_loaded(spark, table).collect()) == before
+
+
+def test_columns_that_differ_only_by_case_fail_their_load_alone(spark, tmp_path):
+    pq.write_table(pa.table({"event_id": ["a", "b"], "EVENT_ID": ["c", "d"]}), tmp_path / "part-0.c000.parquet")
+    pq.write_table(pa.table({"event_id": ["e"]}), tmp_path / "part-1.c000.parquet")
+    first, second = L.list_staged_files(spark, str(tmp_path))
+    result = L.run_loads(spark, {"twice": [first], "once": [second]}, str(tmp_path / "table"))
+    loads = {r.load: (r.records, r.loaded, r.rows_loaded) for r in result.loads.collect()}
+    assert loads == {"twice": (2, False, 0), "once": (1, True, 1)}
