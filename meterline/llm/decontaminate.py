@@ -70,6 +70,7 @@ class LatentPassages:
         self.latent = np.stack([self._project(np.searchsorted(self.vocabulary, x)[None]) for x in self.terms])[:, 0]
         self.norms = np.linalg.norm(self.latent, axis=1)
         self.places = [self._places(x) for x in self.terms]
+        self.numbers = [np.unique(np.searchsorted(self.vocabulary, x)) for x in self.terms]
 
     @staticmethod
     def _places(terms: np.ndarray) -> dict[int, int]:
@@ -119,7 +120,23 @@ class LatentPassages:
         self.basis = np.vstack([basis * self.idf[:, None], np.zeros(rank)]).astype(np.float32)
 
     def _project(self, windows: np.ndarray) -> np.ndarray:
-        return self.basis[windows].sum(1)
+        """The latent vector of each row of word numbers, added up word by word to stay in the cache."""
+        total = self.basis[windows[:, 0]]
+        for i in range(1, windows.shape[1]):
+            total += self.basis[windows[:, i]]
+        return total
+
+    def _windows(self, known: np.ndarray, chosen: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Latent vectors of the ``chosen`` windows; a step's words are projected once for all windows over them."""
+        ahead = chosen[:, None] + np.arange(WINDOW // STEP)
+        steps = np.unique(ahead[ahead < len(start)])
+        at = start[steps, None] + np.arange(STEP)
+        parts = self._project(np.where(at < end[steps, None], known[np.minimum(at, len(known) - 1)], len(self.vocabulary)))
+        vectors = np.zeros((len(chosen), parts.shape[1]), np.float32)
+        for step in ahead.T:
+            inside = np.flatnonzero((step < len(start)) & (end[np.minimum(step, len(end) - 1)] == end[chosen]))
+            vectors[inside] += parts[np.searchsorted(steps, step[inside])]
+        return vectors
 
     def _common(self, passage: int, region: list[int]) -> int:
         """Length of the longest common subsequence, a machine word of matches at a time."""
@@ -144,21 +161,26 @@ class LatentPassages:
                 start, end = begins[rows] + each * STEP, begins[rows + 1]
                 total = np.append(0, np.cumsum(mass[padded]))
                 likely = total[np.minimum(start + WINDOW, end)] - total[start] >= least / 4
-                rows, start, end = rows[likely], start[likely], end[likely]
-                for a in range(0, len(rows), 2048):
-                    part = slice(a, a + 2048)
-                    at = start[part, None] + np.arange(WINDOW)
-                    vectors = self._project(np.where(at < end[part, None], padded[np.minimum(at, len(padded) - 1)], len(self.vocabulary)))
+                likely = np.flatnonzero(likely)
+                for a in range(0, len(likely), 1024):
+                    part = likely[a : a + 1024]
+                    vectors = self._windows(padded, part, start, end)
                     cosine = vectors @ self.latent.T / np.maximum(np.outer(np.linalg.norm(vectors, axis=1), self.norms), 1e-9)
                     for w, p in zip(*np.nonzero(cosine >= COSINE), strict=True):
                         row, s, size = int(rows[part][w]), int(start[part][w]), len(self.terms[p])
                         if found.get((first + row, p), (0,))[0] >= 1:
                             continue
                         low, high = max(int(begins[row]), s - size), min(int(begins[row + 1]), s + WINDOW + size)
-                        region = hashes[low:high].tolist()
-                        share = self._common(p, region) / size
-                        answer = self.terms[p][-ANSWER_WORDS:].tolist()
-                        answered = share >= PARAPHRASED and any(region[i : i + ANSWER_WORDS] == answer for i in range(len(region)))
+                        region, own = known[low:high], self.numbers[p]
+                        shared = own[np.minimum(np.searchsorted(own, region), len(own) - 1)] == region
+                        # Only the passage's own words can add to the common subsequence.
+                        if np.count_nonzero(shared) < PARAPHRASED * size:
+                            continue
+                        share = self._common(p, hashes[low:high][shared].tolist()) / size
+                        if share < PARAPHRASED:
+                            continue
+                        region, answer = hashes[low:high].tolist(), self.terms[p][-ANSWER_WORDS:].tolist()
+                        answered = any(region[i : i + ANSWER_WORDS] == answer for i in range(len(region)))
                         if share >= COPIED or answered:
                             found[first + row, p] = max(found.get((first + row, p), (0,)), (share, float(cosine[w, p]), low - int(begins[row]), high - int(begins[row]), answered))
             ids = batch["doc_id"].to_pylist()
