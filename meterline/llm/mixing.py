@@ -126,4 +126,4 @@ def mixed_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     A document without words adds nothing to the mix and stays once. ``doc_id`` has no repeats.
     """
     mix = mix_sources(spark, docs).select("doc_id", F.when(F.col("size") > 0, F.col("taken") / F.col("size")).otherwise(1).cast("int").alias("copies"))
-    return docs.join(mix, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
+    return docs.join(mix.where("copies > 0"), "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")

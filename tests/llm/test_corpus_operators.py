@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from meterline.llm.decontaminate import find_leaks
 from meterline.llm.embedding_dedup import near_vectors
 from meterline.llm.language import LanguageModel, identify_languages
 from meterline.llm.line_dedup import remove_repeated_lines, within_edits
-from meterline.llm.mixing import mix_sources, source_targets
+from meterline.llm.mixing import mix_sources, mixed_documents, source_targets
 from meterline.llm.ngram_join import near_duplicates
 from meterline.llm.personal_data import KINDS, find_personal_data
 from meterline.llm.toxicity import ToxicityModel, score_toxicity
@@ -107,6 +108,14 @@ def test_mix_takes_near_its_targets(spark):
     assert targets == pytest.approx({"a": 30, "b": 780, "c": 300})
 
 
+def test_mixed_rows_are_the_copies_taken(spark):
+    rows = [(i, "abc"[i % 3], f"{i} " * (1 + i % 7)) for i in range(300)] + [(300, "a", "")]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    taken = {r.doc_id: r.taken // r.size if r.size else 1 for r in mix_sources(spark, docs).collect()}
+    mixed = Counter(r.doc_id for r in mixed_documents(spark, docs).collect())
+    assert 0 in taken.values() and {i: mixed[i] for i in taken} == taken
+
+
 def test_longest_url_rule_decides(spark):
     rules = spark.createDataFrame([("com", "/", "allow"), ("a.com", "/x/", "block"), ("", "/", "block"), (None, "/", "block")], "host string, path string, verdict string")
     urls = ["http://b.A.com/x/1?q", "http://a.com/y", "http://ba.com/x/", "a.com/x/", None, "http://a.com", "://com/", "http://a.org/x/"]
