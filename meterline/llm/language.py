@@ -107,6 +107,10 @@ def held_out(doc_id: Column, parts: int, part: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % parts == part, F.lit(False))
 
 
+def _has_letter(text: Column) -> Column:
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id, lang_pred, score`` for every row of ``docs`` (``doc_id``, ``text``).
 
@@ -116,8 +120,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     if not model.languages:
         return docs.select("doc_id", F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))
-    letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("letters")
-    scored = docs.select("doc_id", letters, "text").mapInArrow(model.score, "doc_id long, letters boolean, best string, value double")
+    scored = docs.select("doc_id", _has_letter(F.col("text")).alias("letters"), "text").mapInArrow(model.score, "doc_id long, letters boolean, best string, value double")
     return scored.select("doc_id", F.when(F.col("letters"), F.col("best")).otherwise("und").alias("lang_pred"), F.when(F.col("letters"), F.col("value")).otherwise(0.0).alias("score"))
 
 
@@ -132,7 +135,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """``docs`` without the texts that have no letter and so no language.
 
-    The languages are learned from the rows that have one.
+    The languages are learned from the rows that have one. If none has, letters alone decide.
     """
-    found = identify_languages(docs, LanguageModel(docs.where(~held_out(F.col("doc_id"), 4, 2))))
-    return rows_without(docs, found.where("lang_pred = 'und'").select("doc_id").distinct(), "doc_id")
+    model = LanguageModel(docs.where(~held_out(F.col("doc_id"), 4, 2)))
+    unknown = identify_languages(docs, model).where("lang_pred = 'und'") if model.languages else docs.where(~_has_letter(F.col("text")))
+    return rows_without(docs, unknown.select("doc_id").distinct(), "doc_id")

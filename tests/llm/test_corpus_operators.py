@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from meterline.llm.chat import format_conversations, locate_turns, read_turns, turn_template, unescape
 from meterline.llm.decontaminate import find_leaks
 from meterline.llm.embedding_dedup import near_vectors
-from meterline.llm.language import LanguageModel, identify_languages
+from meterline.llm.language import LanguageModel, drop_unknown_languages, identify_languages
 from meterline.llm.line_dedup import remove_repeated_lines, within_edits
 from meterline.llm.mixing import mix_sources, mixed_documents, source_targets
 from meterline.llm.ngram_join import near_duplicates
@@ -172,6 +172,11 @@ def test_leaks_are_found_in_any_case_and_with_small_changes(spark):
     assert {(r.doc_id, r.item_id) for r in leaks.collect()} == {(1, 2), (2, 3)}
 
 
+def test_unlabelled_texts_with_letters_stay(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, "12 !", None), (3, None, None), (4, "é", None)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in drop_unknown_languages(spark, docs).collect()} == {1, 4}
+
+
 def test_languages_and_toxicity_on_texts_not_learned(spark):
     # Made-up languages of different letters, and a made-up insult.
     rng = random.Random(6)
