@@ -123,7 +123,12 @@ def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """``docs`` as the mix takes them: each document as many times as its copies, maybe not at all.
 
-    A document without words adds nothing to the mix and stays once. ``doc_id`` has no repeats.
+    A document without words adds nothing to the mix and stays once. ``doc_id`` has no repeats
+    other than null.
     """
-    mix = mix_sources(spark, docs).select("doc_id", F.when(F.col("size") > 0, F.col("taken") / F.col("size")).otherwise(1).cast("int").alias("copies"))
-    return docs.join(mix.where("copies > 0"), "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
+    # Rows without a doc_id are told apart by a number, which must not change when they are read again.
+    unnamed = written(spark, docs.where("doc_id is null").withColumn("mix_row", F.monotonically_increasing_id()), "mix-unnamed")
+    rows = docs.where("doc_id is not null").withColumn("mix_row", F.lit(None).cast("long")).unionByName(unnamed)
+    rows = rows.withColumn("mix_key", F.struct("doc_id", "mix_row")).drop("mix_row")
+    mix = mix_sources(spark, rows.withColumn("doc_id", F.col("mix_key"))).select(F.col("doc_id").alias("mix_key"), F.when(F.col("size") > 0, F.col("taken") / F.col("size")).otherwise(1).cast("int").alias("copies"))
+    return rows.join(mix.where("copies > 0"), "mix_key").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).drop("mix_key", "copies")

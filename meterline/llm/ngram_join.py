@@ -52,11 +52,13 @@ def _described(size: int):
         def repeated() -> tuple[np.ndarray, np.ndarray]:
             return np.unique(np.concatenate(kept), return_counts=True)
 
-        def row_batch(ids, sets, lengths, grams):
-            return pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(sets, pa.int64()), pa.array(lengths, pa.int64()), pa.array(grams, pa.int64())],
-                ["doc_id", "set_id", "n", "gram"],
-            )
+        def row_batch(*columns):
+            return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], ["doc_id", "row_key", "set_id", "n", "gram"])
+
+        def gram_batch():
+            grams, counts = repeated()
+            none = [None] * int((counts > 1).sum())
+            return row_batch(none, none, none, counts[counts > 1], grams[counts > 1].view(np.int64))
 
         for batch in batches:
             sets, lengths = [], []
@@ -68,14 +70,12 @@ def _described(size: int):
                     seen.add(this)
                     kept.append(grams)
                     waiting += len(grams)
-            yield row_batch(batch.column("doc_id"), sets, lengths, [None] * len(sets))
+            yield row_batch(batch.column("doc_id"), batch.column("row_key"), sets, lengths, [None] * len(sets))
             if waiting > 4_000_000:
-                grams, counts = repeated()
+                yield gram_batch()
                 kept, waiting = [], 0
-                yield row_batch([None] * int((counts > 1).sum()), [None] * int((counts > 1).sum()), counts[counts > 1], grams[counts > 1].view(np.int64))
         if kept:
-            grams, counts = repeated()
-            yield row_batch([None] * int((counts > 1).sum()), [None] * int((counts > 1).sum()), counts[counts > 1], grams[counts > 1].view(np.int64))
+            yield gram_batch()
 
     return run
 
@@ -173,17 +173,20 @@ def _probed(percent: int):
 
 
 def _sets(size: int):
-    """Each text's set, and which of ``ODD_CELLS`` ranges of hashes hold an odd number of its n-grams.
+    """The task's different sets, and which of ``ODD_CELLS`` ranges of hashes hold an odd number of n-grams.
 
     Where two sets differ in a range's bit, at least one n-gram is in only one of them.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
-            grams = [x for _, x in shingle_sets(batch.column("text"), size)]
+            new = {i: x for _, x in shingle_sets(batch.column("text"), size) if (i := _set_id(x)) not in seen}
+            seen.update(new)
+            grams = list(new.values())
             odd = [np.packbits(np.bincount(x >> _CELL_SHIFT, minlength=ODD_CELLS) & 1).view(np.int64) for x in grams]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([_set_id(x) for x in grams], pa.int64()), pa.array([x.tobytes() for x in grams], pa.binary()), pa.array(odd, pa.list_(pa.int64()))],
+                [pa.array(list(new), pa.int64()), pa.array([x.tobytes() for x in grams], pa.binary()), pa.array(odd, pa.list_(pa.int64()))],
                 ["set_id", "grams", "odd"],
             )
 
@@ -209,13 +212,14 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, size: int = 5, percent
     with fewer words than ``size`` is linked with equal word sequences. Rows with a null doc_id
     are kept, but lend their component no id. Other columns are ignored.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
-    described = written(spark, docs.mapInArrow(_described(size), "doc_id long, set_id long, n long, gram long"), "ngram-sets")
+    # Rows without a doc_id have a key as well; only equal rows share one.
+    docs = docs.select(F.col("doc_id").cast("long"), "text").withColumn("row_key", F.xxhash64("doc_id", "text"))
+    described = written(spark, docs.mapInArrow(_described(size), "doc_id long, row_key long, set_id long, n long, gram long"), "ngram-sets")
     common = described.where("gram is not null").groupBy("gram").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "gram").limit(COMMON_NGRAMS).select("gram").toArrow()
     grams = common["gram"].to_numpy().view(np.uint64)
     ranks = np.arange(len(grams), 0, -1).astype(np.uint64)
     by_hash = np.argsort(grams)
-    branches = docs.mapInArrow(_branches(size, percent, np.stack([grams[by_hash], ranks[by_hash]])), "gram long, set_id long, n int").repartition("gram")
+    branches = docs.select("text").mapInArrow(_branches(size, percent, np.stack([grams[by_hash], ranks[by_hash]])), "gram long, set_id long, n int").repartition("gram")
 
     near = lambda a, b: (F.col(a) * 100 >= F.col(b) * percent) & (F.col(b) * 100 >= F.col(a) * percent)
     shared = branches.groupBy("gram").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"), F.max("n").alias("n")).where("low <> high and n > 0").select("gram")
@@ -226,13 +230,13 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, size: int = 5, percent
     first = met.join(centre, "gram").where("set_id <> probe").where(near("n", "probe_n")).groupBy("set_id").agg(F.max(F.struct("met", "probe")).alias("best"))
     first = written(spark, first.select("set_id", "best.probe"), "ngram-pairs")
 
-    rows = described.where("gram is null").select("doc_id", "set_id", "n")
-    holders = written(spark, rows.where("set_id is not null and doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(met.select("set_id").distinct(), "set_id"), "ngram-holders")
+    rows = described.where("gram is null").select("doc_id", "row_key", "set_id", "n")
+    holders = written(spark, rows.where("set_id is not null").groupBy("set_id").agg(F.min("row_key").alias("row_key")).join(met.select("set_id").distinct(), "set_id"), "ngram-holders")
 
     def sets_of(ids: DataFrame) -> DataFrame:
         """The n-gram sets with these ids and a few more, from the text of one document each."""
-        texts = possible_rows(docs, holders.join(ids, "set_id", "left_semi").select("doc_id"), "doc_id")[0]
-        return texts.mapInArrow(_sets(size), "set_id long, grams binary, odd array<long>")
+        texts = possible_rows(docs, holders.join(ids, "set_id", "left_semi").select("row_key"), "row_key")[0]
+        return texts.select("text").mapInArrow(_sets(size), "set_id long, grams binary, odd array<long>")
 
     def verified(pairs: DataFrame) -> DataFrame:
         ids = pairs.select("set_id").unionByName(pairs.select(F.col("probe").alias("set_id")))

@@ -67,6 +67,28 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(sets[i]), root[i]) for i in sets}
 
 
+def test_near_copies_are_linked_through_rows_without_an_id(spark):
+    rng = random.Random(8)
+    texts = []
+    for group in range(12):
+        words = _words(rng, 104)
+        texts.append((None, " ".join(words)))
+        for i, places in enumerate([(20, 40), (60, 80)]):
+            texts.append((2 * group + i, " ".join("changed" if at in places else word for at, word in enumerate(words))))
+    rows = near_duplicates(spark, _docs(spark, texts)).collect()
+    assert Counter((r.doc_id, r.component_id) for r in rows) == Counter((i, 2 * (at // 3)) for at, (i, _) in enumerate(texts))
+
+
+def test_mix_keeps_rows_without_an_id(spark):
+    rows = [(i if i % 2 else None, "ab"[i % 3 % 2], f"{i} " * (1 + i % 7)) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    mixed = mixed_documents(spark, docs).toPandas()
+    words = mixed["text"].str.split().str.len().groupby(mixed["source"]).sum()
+    targets = {r.source: r.target for r in mix_sources(spark, docs).select("source_size", "target").distinct().join(docs.groupBy("source").agg(F.sum(F.size(F.split(F.trim("text"), " "))).alias("source_size")), "source_size").collect()}
+    assert mixed["doc_id"].isna().any() and all(abs(words[source] - target) <= 7 for source, target in targets.items())
+    assert mixed.groupby("text").size().max() <= 3
+
+
 def test_banded_distance_equals_full_matrix(spark):
     rng = random.Random(2)
     pairs = []
