@@ -23,10 +23,11 @@ from meterline.session import read_table
 #: Words of a benchmark passage at most; those with fewer than ``LEAST_WORDS`` prove no leak.
 PASSAGE_WORDS = 64
 LEAST_WORDS = 8
-#: Passages that are searched for in one pass over the documents; further ones take further passes.
-BLOCK = 1024
 #: Dimensions of the latent space.
 RANK = 256
+#: Passages that are searched for in one pass over the documents; further ones take further passes.
+#: With more passages than dimensions, exact copies could fall below ``COSINE``.
+BLOCK = RANK
 #: Words of a document window, and from one window to the next.
 WINDOW, STEP = 32, 16
 #: Least cosine of a candidate; least share of a passage's words, in order, for a leak, and with its answer.

@@ -194,6 +194,16 @@ def test_leaks_are_found_in_any_case_and_with_small_changes(spark):
     assert {(r.doc_id, r.item_id) for r in leaks.collect()} == {(1, 2), (2, 3)}
 
 
+def test_copies_of_a_large_benchmark_are_found(spark):
+    rng = random.Random(7)
+    vocabulary, weights = [f"w{i}" for i in range(3000)], [1 / (i + 1) for i in range(3000)]
+    some = lambda n: " ".join(rng.choices(vocabulary, weights, k=n))
+    items = [(i, some(rng.randrange(8, 12))) for i in range(1100)]
+    texts = [(i, f"{some(rng.randrange(40))} {text} {some(40)}") for i, text in items]
+    leaks = find_leaks(spark, _docs(spark, texts), spark.createDataFrame(items, "item_id long, text string"))
+    assert {i for i, _ in items} - {r.doc_id for r in leaks.where("doc_id = item_id").collect()} == set()
+
+
 def test_unlabelled_texts_with_letters_stay(spark):
     docs = spark.createDataFrame([(1, "some text", None), (2, "12 !", None), (3, None, None), (4, "é", None)], "doc_id long, text string, lang string")
     assert {r.doc_id for r in drop_unknown_languages(spark, docs).collect()} == {1, 4}
