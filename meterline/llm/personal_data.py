@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.llm.tables import written
+from meterline.operators.joins import bounded_broadcast
 from meterline.session import read_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -61,9 +62,21 @@ def _valid(kind: str, value: Column) -> Column:
 
 
 def _words_before(text: Column, first: Column) -> Column:
-    """The two words before a place, if they end within 60 characters before it; else null."""
-    near = F.substring(text, F.greatest(first - 59, F.lit(1)), F.least(first, F.lit(60)))
-    return F.nullif(F.lower(F.regexp_extract(near, r"([^\x20\x09-\x0D]+[\x20\x09-\x0D]+[^\x20\x09-\x0D]+)[\x20\x09-\x0D]+$", 1)), F.lit(""))
+    """The two words before a place, a space between them, if they begin within 60 characters before it; else null."""
+    near = F.concat(F.when(first <= 60, " ").otherwise(""), F.substring(text, F.greatest(first - 60, F.lit(1)), F.least(first, F.lit(61))))
+    pair = F.regexp_extract(near, r"[\x20\x09-\x0D]([^\x20\x09-\x0D]+[\x20\x09-\x0D]+[^\x20\x09-\x0D]+)[\x20\x09-\x0D]+$", 1)
+    return F.nullif(F.lower(F.regexp_replace(pair, r"[\x20\x09-\x0D]+", " ")), F.lit(""))
+
+
+def _pattern_counts(docs: DataFrame, patterns: DataFrame) -> DataFrame:
+    """``before, all``: how often each of ``patterns`` (``before``) stands before any word in the texts."""
+    words = docs.select(F.regexp_extract_all(F.lower("text"), F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0)).alias("words")).where(F.size("words") > 2)
+    pairs = F.zip_with(F.slice("words", 1, F.size("words") - 2), F.slice("words", 2, F.size("words") - 2), lambda a, b: F.concat(a, F.lit(" "), b))
+    few = bounded_broadcast(patterns)
+    placed = words.select(F.explode(pairs).alias("before"))
+    if few is not patterns:
+        placed = placed.join(few, "before", "left_semi")
+    return placed.groupBy("before").agg(F.count("*").alias("all")).join(patterns, "before", "left_semi")
 
 
 def identifier_spans(docs: DataFrame) -> DataFrame:
@@ -85,21 +98,24 @@ def identifier_spans(docs: DataFrame) -> DataFrame:
     return rows.select("row", "doc_id", before(F.col("base")).alias("base"), before(free).alias("others"))
 
 
-def bootstrap(spark: SparkSession, found: DataFrame) -> DataFrame:
+def bootstrap(spark: SparkSession, docs: DataFrame, found: DataFrame) -> DataFrame:
     """``row, first, last, value, kind`` of the other words that trusted patterns show to be identifiers.
 
-    ``found`` comes from ``identifier_spans``. A pattern is trusted for the kind whose known
+    ``found`` comes from ``identifier_spans`` of ``docs``. A pattern is trusted for the kind whose known
     identifiers are at least ``TRUST`` of all that stands behind it, with ``SUPPORT`` different ones.
     """
     base = found.select("row", F.inline("base")).select("row", "first", "last", "value", "before", "kind")
     others = found.select("row", F.inline("others")).select("row", "first", "last", "value", "before")
     edges = base.select("before", "value", "kind").unionByName(others.select("before", "value", F.lit(None).cast("int").alias("kind")))
     edges = written(spark, edges.where("before is not null").groupBy("before", "value").agg(F.max("kind").alias("kind"), F.count("*").alias("n")), "identifier-edges")
+    # Only patterns before enough different words with digits can ever be trusted.
+    patterns = written(spark, edges.groupBy("before").agg(F.count("*").alias("different")).where(F.col("different") >= SUPPORT).select("before"), "identifier-patterns")
+    counts = written(spark, _pattern_counts(docs, patterns), "identifier-pattern-counts")
     known = edges.where("kind is not null").select("value", "kind").distinct()
     for _ in range(ROUNDS):
         held = edges.drop("kind").join(known, "value", "left")
         kinds = held.groupBy("before", "kind").agg(F.sum("n").alias("n"), F.count("*").alias("different"))
-        totals = kinds.groupBy("before").agg(F.sum("n").alias("all"), F.max(F.when(F.col("kind").isNotNull(), F.struct("n", "different", "kind"))).alias("best"))
+        totals = kinds.where("kind is not null").groupBy("before").agg(F.max(F.struct("n", "different", "kind")).alias("best")).join(counts, "before")
         trusted = totals.where((F.col("best.different") >= SUPPORT) & (F.col("best.n") >= TRUST * F.col("all"))).select("before", F.col("best.kind").alias("kind"), (F.col("best.n") / F.col("all")).alias("trust"))
         shown = edges.select("before", "value").join(trusted, "before").groupBy("value", "kind").agg(F.max("trust").alias("trust"))
         new = shown.groupBy("value").agg(F.max(F.struct("trust", "kind"))["kind"].alias("kind")).join(known, "value", "left_anti")
@@ -119,7 +135,7 @@ def find_personal_data(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """
     found = written(spark, identifier_spans(docs), "identifier-spans")
     slim = lambda spans: F.transform(spans, lambda x: F.struct(x["first"].alias("first"), x["kind"].alias("kind"), x["last"].alias("last")))
-    added = bootstrap(spark, found).groupBy("row").agg(F.array_sort(F.collect_set(F.struct("first", "kind", "last"))).alias("added"))
+    added = bootstrap(spark, docs, found).groupBy("row").agg(F.array_sort(F.collect_set(F.struct("first", "kind", "last"))).alias("added"))
     none = F.array().cast("array<struct<first:int,kind:int,last:int>>")
     return found.join(added, "row", "left").select("doc_id", slim(F.col("base")).alias("base"), F.coalesce("added", none).alias("added"))
 

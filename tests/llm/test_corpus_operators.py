@@ -183,6 +183,13 @@ def test_identifiers_by_form_and_by_context(spark):
     assert not rows[21].base and [(KINDS[x.kind], x["first"]) for x in rows[22].base] == [("email", 0), ("email", 5), ("card", 25), ("phone", 45)]
 
 
+def test_words_before_other_words_are_no_sign_of_identifiers(spark):
+    # Made-up identifiers.
+    texts = [(i, f"part of the {i}.{i}.1.1 ok") for i in range(12)] + [(20, "some of the 17 ok"), (21, "one of  the\nmany and Of the few " * 4)]
+    rows = {r.doc_id: r for r in find_personal_data(spark, _docs(spark, texts)).collect()}
+    assert len(rows[1].base) == 1 and not rows[20].added
+
+
 def test_leaks_are_found_in_any_case_and_with_small_changes(spark):
     rng = random.Random(5)
     items = [(i, " ".join(_words(rng, 30))) for i in range(20)] + [(20, None), (21, "too short"), (22, "")]
