@@ -2,8 +2,9 @@
 
 A raw record is one JSON object per line. It is parsed once into a ``map<string, variant>``,
 which keeps every top-level key (in order, duplicates included) together with its JSON kind.
-Lines that are not JSON objects parse to NULL. Field lookup ignores case and takes the first
-matching key, so ``Facility`` and ``facility`` name the same field.
+Lines that are not exactly one JSON object parse to NULL, also those with text or a second
+object behind the first. Field lookup prefers the key spelled exactly and otherwise ignores
+case, so ``Facility`` and ``facility`` name the same field; of a repeated key the last counts.
 """
 
 from __future__ import annotations
@@ -15,13 +16,29 @@ RECORD_TYPE = "map<string,variant>"
 _STRICT = {"allowSingleQuotes": "false"}
 
 
+def parse_object(line: Column, as_type: str) -> Column:
+    """Parse text that is exactly one JSON object; ``as_type`` is a map type or a struct's fields.
+
+    Spark's parser ignores whatever follows a JSON value. So the line becomes the first element of
+    an array that ends in an element of our own, which holds the line's hash. Only a line that is
+    one object leaves an array of just these two.
+    """
+    element = as_type if as_type.startswith("map<") else f"struct<{as_type}, `` variant>"
+    seal = F.xxhash64(line)
+    sealed = F.concat(F.lit("["), line, F.lit(',{"":'), seal, F.lit("}]"))
+    parsed = F.from_json(sealed, f"array<{element}>", _STRICT)
+    # Bound to a lambda variable, the parsed array is computed once.
+    return F.transform(F.array(parsed), lambda a: F.when(
+        (F.size(a) == 2) & (F.try_variant_get(F.get(a, 1)[""], "$", "bigint") == seal), F.get(a, 0)))[0]
+
+
 def parse_record(line: Column | str) -> Column:
     """Parse JSON text into a map of top-level key to JSON value; NULL unless a JSON object."""
-    return F.from_json(F.col(line) if isinstance(line, str) else line, RECORD_TYPE, _STRICT)
+    return parse_object(F.col(line) if isinstance(line, str) else line, RECORD_TYPE)
 
 
 def record_fields(record: Column, names: list[str]) -> Column:
-    """A struct of the variant values of ``names``, each the first key matching ignoring case.
+    """A struct of the variant values of ``names``, each of the last key matching ignoring case.
 
     One pass over the record's entries finds every name at once. A field is NULL when the key
     is absent, and a variant null when the key holds JSON null; the whole struct is NULL for
@@ -32,7 +49,7 @@ def record_fields(record: Column, names: list[str]) -> Column:
     def merge(acc: Column, entry: Column) -> Column:
         key = F.lower(entry["key"])
         return F.struct(*[
-            F.coalesce(acc[n], F.when(key == F.lit(n.lower()), entry["value"])).alias(n)
+            F.coalesce(F.when(key == F.lit(n.lower()), entry["value"]), acc[n]).alias(n)
             for n in names
         ])
 
@@ -41,7 +58,9 @@ def record_fields(record: Column, names: list[str]) -> Column:
 
 def with_fields(df: DataFrame, names: list[str], line_col: str = "line",
                 alias: str = "__fields") -> DataFrame:
-    """Add a struct column ``alias`` with the record's ``names`` fields (see ``record_fields``).
+    """Add a struct column ``alias`` with the record's ``names`` fields; NULL unless a JSON object.
+
+    A field takes its exact name's value, and only without that name one that differs in case.
 
     The struct is produced by a one-element generator. Catalyst keeps filters on columns
     derived from it above the generator, so a later filter on a curated field reuses the
@@ -49,8 +68,11 @@ def with_fields(df: DataFrame, names: list[str], line_col: str = "line",
     """
     exact = f"{alias}_exact"
     with_exact = df.select("*", exact_fields(F.col(line_col), names).alias(exact))
-    fields = F.when(complete(F.col(exact), names), F.col(exact)).otherwise(
-        record_fields(parse_record(line_col), names))
+    merged = F.transform(F.array(record_fields(parse_record(line_col), names)), lambda found: F.when(
+        F.col(exact).isNotNull() | found.isNotNull(),
+        F.struct(*[F.coalesce(F.col(exact)[n], found[n]).alias(n) for n in names])))[0]
+    fields = F.when(complete(F.col(exact), names), F.struct(*[F.col(exact)[n].alias(n) for n in names])) \
+        .otherwise(merged)
     return with_exact.select(*[F.col(f"`{c}`") for c in df.columns],
                              F.explode(F.array(fields)).alias(alias))
 
@@ -60,9 +82,9 @@ def exact_fields(line: Column, names: list[str]) -> Column:
 
     Most lines carry every field under its exact name; this parse skips all other keys
     without building them. Lines where some name is absent need the case-insensitive search
-    of ``record_fields`` (a line that is not a JSON object has every field absent).
+    of ``record_fields``. A line that is not a JSON object gives NULL.
     """
-    return F.from_json(line, ", ".join(f"`{n}` variant" for n in names), _STRICT)
+    return parse_object(line, ", ".join(f"`{n}` variant" for n in names))
 
 
 def complete(fields: Column, names: list[str]) -> Column:

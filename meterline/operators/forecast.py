@@ -94,3 +94,30 @@ def holt_linear(daily: DataFrame, by: str, end: str, alpha: float = 0.5, beta: f
         F.date_add(F.lit(e), F.col("h")).alias("forecast_date"),
         (F.col("s.level") + F.col("h") * F.col("s.trend")).alias("forecast"),
     )
+
+
+def forecasts(daily: DataFrame, by: str, start: str, end: str, horizon: int = 7) -> DataFrame:
+    """All three forecasts of the series that ends at ``end``: group, method, forecast_date, forecast."""
+    methods = {
+        "trend": linear_trend(daily, by, start, end, horizon),
+        "weekday": weekday_trend(daily, by, start, end, horizon),
+        "smoothing": holt_linear(daily, by, end, horizon=horizon),
+    }
+    named = [df.select(by, F.lit(name).alias("method"), "forecast_date", "forecast") for name, df in methods.items()]
+    return named[0].unionByName(named[1]).unionByName(named[2])
+
+
+def backtest(daily: DataFrame, by: str, start: str, end: str, held_out: int = 7) -> DataFrame:
+    """Each method's errors on the last ``held_out`` days, forecast from the days before them alone.
+
+    ``mae`` is the mean absolute error, ``bias`` the mean error (positive if the forecast was too high),
+    and ``rank`` orders a group's methods by ``mae`` rounded to cents, ties by name.
+    """
+    last_seen = _dt.date.fromisoformat(end) - _dt.timedelta(days=held_out)
+    seen = daily.where(F.col("day") <= F.lit(last_seen))
+    unseen = daily.where(F.col("day") > F.lit(last_seen)).select(by, F.col("day").alias("forecast_date"), "total")
+    off = F.col("forecast") - F.col("total")
+    errors = forecasts(seen, by, start, last_seen.isoformat(), held_out).join(unseen, [by, "forecast_date"]) \
+        .groupBy(by, "method").agg(F.avg(F.abs(off)).alias("mae"), F.avg(off).alias("bias"))
+    best_first = Window.partitionBy(by).orderBy(F.round("mae", 2), "method")
+    return errors.select(by, "method", "mae", "bias", F.row_number().over(best_first).alias("rank"))

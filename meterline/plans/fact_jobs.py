@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.contract import CONTRACT_FIELDS, CURATED_COLUMNS
+from meterline.functions.aggregates import finite
 from meterline.functions.parsing import utc_date
 from meterline.operators import approx as AP
 from meterline.operators import fact_checks as FC
@@ -291,6 +292,16 @@ def forecast_smoothing(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- approximate measures
 
 
+def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three revenue forecasts tested on the span's last week and ranked per region.
+
+    The best-ranked method is the one to publish for a region.
+    """
+    facts = _facts(spark, tables_dir).where(finite("metric_value"))
+    daily = RP.daily_totals(facts, "revenue", "region", SPAN_START, SPAN_END).cache()
+    return FO.backtest(daily, "region", SPAN_START, SPAN_END)
+
+
 def approx_distinct_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and estimated distinct users per landing day and product category."""
     facts = _facts(spark, tables_dir)

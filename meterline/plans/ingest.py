@@ -20,6 +20,7 @@ from meterline.operators import curate as C
 from meterline.operators.sinks import overwrite_partitions, replace_partitions
 from meterline.session import new_work_dir, read_table, use_utc
 from meterline.sources import pages as P
+from meterline.sources.paged_api import land_extracts, replay_requests
 
 RUN_KEYS = ["account_id", "dt"]
 WAREHOUSE_COLUMNS = ["account_id", "dt"] + CURATED_COLUMNS
@@ -167,3 +168,15 @@ def ingest_rerun_job(spark: SparkSession, tables_dir: str, rerun_from: str = "20
     run_ingest(spark, pages, zones, "append")
     run_ingest(spark, pages.where(F.col("request_date") >= F.lit(rerun_from)), zones, "replace")
     return read_warehouse(spark, zones)
+
+
+def paged_source_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Request every account's day anew, answered by recorded replies; the successful attempts' pages.
+
+    An attempt that fails is repeated from page 1, twice at most. Account-days whose three attempts all
+    failed are written to the table ``failed_runs`` beside the responses.
+    """
+    use_utc(spark)
+    replies = read_table(spark, tables_dir, "api_replies")
+    pages, _ = land_extracts(spark, replay_requests(replies), replies, new_work_dir(spark, "replay"))
+    return pages

@@ -21,6 +21,7 @@ from meterline.operators import quality as Q
 from meterline.operators import raw_audit as A
 from meterline.operators.sinks import overwrite_partitions, replace_partitions, sized_within_partitions, write_day
 from meterline.session import new_work_dir, read_table, use_utc
+from meterline.sources.json_lines import scan_json_lines
 from meterline.sources.raw_zone import day_filter, day_partition_scan, range_filter
 
 SPAN_START = "2026-01-01"
@@ -163,6 +164,11 @@ def day_partition_scan_job(spark: SparkSession, tables_dir: str, day: str = "202
     return day_partition_scan(spark, zone, day).select("line_id", "dt", "source_file", "line_no", "line")
 
 
+def jsonl_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed line as a record with the types of its own day, as a source without a schema gives them."""
+    return scan_json_lines(_raw(spark, tables_dir))
+
+
 def quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split all raw lines into curated rows and a quarantine; return the quarantine table."""
     raw = _raw(spark, tables_dir)

@@ -28,6 +28,7 @@ def _continues(has_more: Column) -> Column:
     return F.coalesce(
         F.when(kind == "BOOLEAN", F.try_variant_get(has_more, "$", "boolean"))
         .when(F.is_variant_null(has_more) | as_text.isin('""', "[]", "{}"), False)
+        .when(kind == "STRING", True)
         .otherwise(F.coalesce(F.try_variant_get(has_more, "$", "double") != 0, F.lit(True))),
         F.lit(False),
     ) & has_more.isNotNull()

@@ -5,6 +5,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from meterline.plans import fact_jobs as J
 from tests.helpers import duck, rows_of, sql_rows
@@ -202,3 +203,41 @@ def test_days_left_without_rows_are_emptied(spark, tmp_path):
     assert held() == sorted([("a", 2, 3), ("b", 1, 2), (None, 1, None), (None, 2, None)], key=str)
     J.load_days(rows(("c", 1, 3)).limit(0), root, [dt.date(2026, 1, 2), dt.date(2026, 1, 9)])
     assert held() == sorted([("a", 2, 3), (None, 1, None), (None, 2, None)], key=str)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_backtest_sees_only_earlier_days(spark, request, which):
+    tables = request.getfixturevalue(which)
+    span = [dt.date(2026, 1, 1) + dt.timedelta(days=i) for i in range(30)]
+    totals = {}
+    for region, day, value in duck(tables).execute(
+            "SELECT region, CAST(event_time AT TIME ZONE 'UTC' AS DATE), metric_value FROM fact_usage WHERE lower(trim(metric_name)) = 'revenue' "
+            "AND region IS NOT NULL AND isfinite(metric_value) AND event_time IS NOT NULL").fetchall():
+        if day in span:
+            totals.setdefault(region, dict.fromkeys(span, 0.0))[day] += value
+    got = {(r.region, r.method): (r.mae, r.bias, r["rank"]) for r in J.forecast_backtest(spark, tables).collect()}
+    assert set(got) == {(region, method) for region in totals for method in ("trend", "weekday", "smoothing")}
+    week = np.arange(23, 30)
+    for region, by_day in totals.items():
+        y = np.array(list(by_day.values()))
+        seen, unseen = y[:23], y[23:]
+        line = np.polyfit(np.arange(23), seen, 1)
+        design = np.array([[x, *(float(span[x].weekday() == w) for w in range(7))] for x in range(30)])
+        weekday = design[23:] @ np.linalg.lstsq(design[:23], seen, rcond=None)[0]
+        level, trend = seen[0], seen[1] - seen[0]
+        for value in seen[1:]:
+            before, level = level, 0.5 * value + 0.5 * (level + trend)
+            trend = 0.3 * (level - before) + 0.7 * trend
+        forecasts = {"trend": np.polyval(line, week), "weekday": weekday, "smoothing": level + np.arange(1, 8) * trend}
+        errors = {m: (np.abs(f - unseen).mean(), (f - unseen).mean()) for m, f in forecasts.items()}
+        ranks = sorted(errors, key=lambda m: (round(errors[m][0], 2), m))
+        for method, (mae, bias) in errors.items():
+            assert got[region, method] == (pytest.approx(mae, abs=1e-6), pytest.approx(bias, abs=1e-6), ranks.index(method) + 1)
+
+
+def test_totals_round_once_and_miss_no_large_value(spark):
+    from meterline.operators.fact_checks import exact_total
+
+    total = lambda *values: spark.createDataFrame([(v,) for v in values], "v double").agg(exact_total(F.col("v"))).first()[0]
+    assert str(total(0.004, 0.004, 0.004, None)) == "0.01" and str(total(2e15, -2e15, 1.0)) == "1.00"
+    assert total(1e33, 1.0) is None and total(None) is None
