@@ -68,20 +68,26 @@ def write_day(df: DataFrame, root: str, day: str, files: int = 8, fmt: str = "pa
     return f"{root}/dt={day}"
 
 
+#: Hours of event time that a file of the clustered layout covers, where a day fills several files.
+SLICE_HOURS = 6
+
+
 def clustered_layout(df: DataFrame, root: str, cluster_by: list[str], partition_col: str = "dt",
-                     ranges: int | None = None) -> None:
-    """Rewrite ``df`` partitioned by ``partition_col`` and sorted within each file.
+                     ranges: int | None = None, slice_hours: int = SLICE_HOURS) -> None:
+    """Rewrite ``df`` by ``partition_col`` so that filters on any column of ``cluster_by`` skip files.
+
+    The last of these columns is a time. A day's rows form a grid: slices of time, each cut into ranges
+    of the other columns. A file holds one cell, sorted by ``cluster_by``, so its statistics are narrow
+    for all of them. Sorted by ``cluster_by`` over the whole day, every file would span all times
+    instead. Where one value fills more than a cell, it is cut by time. NULLs come last.
 
-    Rows are range-partitioned on (partition, cluster keys) into ``ranges`` tasks (default:
-    the session's shuffle partitions, which a deployment sizes to its data), so each file holds
-    a narrow key range and Parquet min/max statistics let filters on the cluster keys skip row
-    groups and files.
+    ``ranges`` is the number of tasks (default: the session's shuffle partitions, which a deployment
+    sizes to its data). With fewer tasks than slices a file covers several of them.
     """
     n_parts = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sort_cols = [F.col(partition_col).asc_nulls_last()] + [
-        F.col(c).asc_nulls_last() for c in cluster_by
-    ]
-    laid_out = df.repartitionByRange(n_parts, *sort_cols).sortWithinPartitions(*sort_cols)
-    (laid_out.write.mode("overwrite")
+    in_file = [F.col(c).asc_nulls_last() for c in (partition_col, *cluster_by)]
+    time_slice = F.floor(F.unix_seconds(cluster_by[-1]) / (slice_hours * 3600))
+    laid_out = df.repartitionByRange(n_parts, in_file[0], time_slice.asc_nulls_last(), *in_file[1:])
+    (laid_out.sortWithinPartitions(*in_file).write.mode("overwrite")
         .partitionBy(partition_col)
         .parquet(root))

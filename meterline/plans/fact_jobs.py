@@ -501,7 +501,7 @@ ZONE_ROWS_SQL = "SELECT " + ", ".join(ZONE_COLUMNS) + " FROM fact_usage"
 
 
 def clustered_layout_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rewrite the fact table by day, sorted by facility and event time within files."""
+    """Rewrite the fact table by day, in files narrow in facility and time and sorted by both."""
     facts = _facts(spark, tables_dir).select(*ZONE_COLUMNS)
     root = new_work_dir(spark, "clustered")
     clustered_layout(facts, root, ["facility", "event_time"])
