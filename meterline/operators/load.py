@@ -7,18 +7,27 @@ any value that cannot be cast, or with a file whose column names collide ignorin
 appends nothing: every load is validated first (one aggregation for all loads of a batch)
 and only valid loads are written.
 
-Files of one load may differ in column order, case and presence. Files are grouped by their
-column list (read from file footers or headers, no data scan) and each group is read with
-one scan; JSON files need no grouping because each record is parsed with its own keys.
+Files of one load may differ in column order, case and presence. Tasks read the files' footers and
+headers and tell which files have the same columns; Spark's reader is asked for one schema and one
+scan for each such group, however many files it has. JSON files need no grouping because each
+record is parsed with its own keys.
 """
 
 from __future__ import annotations
 
+import csv
+import io
+import json
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+import pandas as pd
+import pyarrow as pa
+from pyarrow import orc
+from pyarrow import parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +37,8 @@ from meterline.functions.parsing import event_time_text, metric_value_from_json,
 from meterline.functions.records import json_text, parse_record, record_fields
 
 FORMATS = ("parquet", "json", "orc", "csv")
+#: Files up to this size are opened in tasks to tell their columns, and so much of either end is looked at.
+OPENED_BYTES, END_BYTES = 256 << 20, 1 << 20
 READ_OPTIONS = {"csv": {"header": "true", "escape": '"', "multiLine": "true"}}
 
 
@@ -110,22 +121,63 @@ def file_schema(spark: SparkSession, f: StagedFile) -> T.StructType:
     return reader.load(f.path).schema
 
 
+def column_signature(fmt: str, head: bytes, tail: bytes) -> str | None:
+    """Text that is equal for files with the same columns and types, from either end of a file.
+
+    For JSON and CSV it is the JSON array of the first record's keys or names. None if the ends don't tell.
+    """
+    try:
+        if fmt == "parquet":
+            file = pq.read_metadata(pa.BufferReader(tail))
+            columns = map(file.schema.column, range(file.num_columns))
+            own = (file.metadata or {}).get(b"org.apache.spark.sql.parquet.row.metadata", b"")
+            return repr([(c.path, c.physical_type, str(c.logical_type), c.converted_type, c.max_definition_level) for c in columns]) + own.decode()
+        if fmt == "orc":
+            return str(orc.ORCFile(pa.BufferReader(tail)).schema)
+        if len(head) == END_BYTES and b"\n" not in head:
+            return None
+        text = head.decode("utf-8", errors="replace")
+        if fmt == "csv":
+            return json.dumps(next(csv.reader(io.StringIO(text)), []))
+        keys = json.loads(text.split("\n", 1)[0], object_pairs_hook=lambda pairs: [key for key, _ in pairs])
+        return json.dumps(keys if text.lstrip().startswith("{") else [])
+    except (ValueError, OSError, csv.Error):
+        return None
+
+
+def column_signatures(spark: SparkSession, files: list[StagedFile]) -> dict[str, str | None]:
+    """The ``column_signature`` of each file, told in tasks; very large files are not opened and have none."""
+
+    def tell(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            told = [column_signature(file_format_of(path), head, tail) for path, head, tail in batch.itertuples(index=False)]
+            yield pd.DataFrame({"path": batch["path"], "signature": pd.Series(told, dtype=object)})
+
+    contents = spark.read.format("binaryFile").load([f.path for f in files]).where(F.col("length") <= OPENED_BYTES)
+    ends = contents.select("path", F.substring("content", 1, END_BYTES).alias("head"), F.substring("content", -END_BYTES, END_BYTES).alias("tail"))
+    return {row.path: row.signature for row in ends.mapInPandas(tell, "path string, signature string").collect()}
+
+
 def file_schemas(spark: SparkSession, files: list[StagedFile], threads: int = 16
                  ) -> list[T.StructType]:
-    """Schemas of many staged files, read concurrently (each read touches one footer or header).
+    """Schemas of many staged files: Spark's reader is asked once for all files with equal columns.
 
     Names are told apart by case meanwhile: a file whose columns differ only by case has a schema
     to report instead of ending the load.
     """
     if not files:
         return []
+    signatures = column_signatures(spark, files)
+    kinds = [(f.fmt, signatures.get(f.path) or f.path) for f in files]
+    examples = dict(zip(kinds, files, strict=True))
     before = spark.conf.get("spark.sql.caseSensitive")
     spark.conf.set("spark.sql.caseSensitive", "true")
     try:
-        with ThreadPoolExecutor(max_workers=min(threads, len(files))) as pool:
-            return list(pool.map(lambda f: file_schema(spark, f), files))
+        with ThreadPoolExecutor(max_workers=min(threads, len(examples))) as pool:
+            schemas = dict(zip(examples, pool.map(lambda f: file_schema(spark, f), examples.values()), strict=True))
     finally:
         spark.conf.set("spark.sql.caseSensitive", before)
+    return [schemas[kind] for kind in kinds]
 
 
 def file_columns(spark: SparkSession, f: StagedFile) -> list[str]:

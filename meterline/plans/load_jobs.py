@@ -6,6 +6,7 @@ either appends all of its rows or nothing: one day folder of one format by defau
 
 from __future__ import annotations
 
+import json
 import re
 from collections import defaultdict
 
@@ -16,6 +17,7 @@ from meterline.contract import CURATED_COLUMNS
 from meterline.operators.load import (
     LoadResult,
     StagedFile,
+    column_signatures,
     file_schemas,
     list_staged_files,
     match_columns,
@@ -73,6 +75,12 @@ def load_report(result: LoadResult) -> DataFrame:
     )
 
 
+def _first_keys(spark: SparkSession, path: str) -> str:
+    """Keys of a JSON file's first record as a JSON array, for a file whose start alone doesn't tell them."""
+    first = spark.read.text(path).limit(1).select(F.to_json(F.json_object_keys("value")).alias("keys")).first()
+    return first["keys"] if first and first["keys"] else "[]"
+
+
 def match_report(spark: SparkSession, stage_root: str) -> DataFrame:
     """Per staged file: target columns matched by name, missing target names, extra columns.
 
@@ -81,15 +89,13 @@ def match_report(spark: SparkSession, stage_root: str) -> DataFrame:
     """
     rows = []
     files = list_staged_files(spark, stage_root)
-    typed = [f for f in files if f.fmt != "json"]
+    typed, records = ([f for f in files if (f.fmt != "json") == t] for t in (True, False))
     columns = {f.path: s.names for f, s in zip(typed, file_schemas(spark, typed))}
+    if records:
+        signatures = column_signatures(spark, records)
+        columns |= {f.path: json.loads(signatures.get(f.path) or _first_keys(spark, f.path)) for f in records}
     for f in files:
-        if f.fmt == "json":
-            first = spark.read.text(f.path).limit(1).select(
-                F.json_object_keys("value").alias("k")).first()
-            cols = list(first["k"]) if first and first["k"] else []
-        else:
-            cols = columns[f.path]
+        cols = columns.get(f.path, [])
         m = match_columns(cols, CURATED_COLUMNS)
         rows.append((f.relative, len(m["matched"]), m["missing"], m["extra"], m["error"]))
     return spark.createDataFrame(

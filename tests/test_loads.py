@@ -111,3 +111,36 @@ def test_columns_that_differ_only_by_case_fail_their_load_alone(spark, tmp_path)
     result = L.run_loads(spark, {"twice": [first], "once": [second]}, str(tmp_path / "table"))
     loads = {r.load: (r.records, r.loaded, r.rows_loaded) for r in result.loads.collect()}
     assert loads == {"twice": (2, False, 0), "once": (1, True, 1)}
+
+
+def test_files_with_equal_columns_share_one_schema_and_one_scan(spark, tmp_path, monkeypatch):
+    rows = [dict(ROW, event_id=f"e{i}") for i in range(2)]
+    upper = {k: k.upper() for k in TARGET}
+    for i in range(120):
+        table = _table(rows, rename=upper if i % 3 else None, drop=("facility",) if i % 2 else ())
+        pq.write_table(table, tmp_path / f"part-{i:03}.c000.parquet")
+        po.write_table(table, tmp_path / f"part-{i:03}.c000.orc")
+        (tmp_path / f"part-{i:03}.c000.csv").write_text(",".join(table.column_names) + "\n" + ",".join("1" for _ in table.column_names) + "\n")
+        (tmp_path / f"part-{i:03}.c000.json").write_text(json.dumps(dict.fromkeys(table.column_names)) + "\n")
+    asked, plain = [], L.file_schema
+    monkeypatch.setattr(L, "file_schema", lambda spark, f: asked.append(f) or plain(spark, f))
+    files = L.list_staged_files(spark, str(tmp_path))
+    typed = [f for f in files if f.fmt != "json"]
+    schemas = L.file_schemas(spark, typed)
+    assert len(asked) == 12 and [s.names for s in schemas] == [L.file_columns(spark, f) for f in typed[:24]] + [s.names for s in schemas[24:]]
+    monkeypatch.undo()
+    result = L.run_loads(spark, {"all": files}, str(tmp_path / "table"))
+    assert [(r.files, r.loaded) for r in result.loads.collect()] == [(480, False)]
+    report = {r.file_path: (r.matched, r.missing) for r in J.match_report(spark, str(tmp_path)).where("file_path LIKE 'part-%'").collect()}
+    assert report == {f.relative: (8, ["facility"]) if int(f.relative[5:8]) % 2 else (9, []) for f in files}
+
+
+def test_ends_that_do_not_tell_the_columns(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(L, "END_BYTES", 16)
+    assert L.column_signature("parquet", b"PAR1", b"no footer at all") is None and L.column_signature("json", b"{oops\n", b"") is None
+    assert L.column_signature("csv", b"a" * 16, b"") is None and L.column_signature("csv", b'"a\nb",c\n1,2', b"") == '["a\\nb", "c"]'
+    assert L.column_signature("json", b"[1]\n", b"") == L.column_signature("csv", b"", b"") == "[]"
+    # Whatever the tasks can't tell, Spark's reader is asked file by file.
+    pq.write_table(_table([ROW]), tmp_path / "part-0.c000.parquet")
+    monkeypatch.setattr(L, "OPENED_BYTES", 0)
+    assert L.file_schemas(spark, L.list_staged_files(spark, str(tmp_path)))[0].names == TARGET
