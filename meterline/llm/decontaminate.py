@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.llm.shingles import words
-from meterline.llm.tables import rows_without, written
+from meterline.llm.tables import keeps_columns, rows_without, written
 from meterline.session import read_table
 
 #: Words of a benchmark passage at most; those with fewer than ``LEAST_WORDS`` prove no leak.
@@ -211,6 +211,7 @@ def find_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> Da
     return found
 
 
+@keeps_columns
 def drop_leaking_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """``docs`` without the documents that hold a passage of the ``benchmark`` table."""
     leaks = written(spark, find_leaks(spark, docs, read_table(spark, tables_dir, "benchmark")), "benchmark-leaks")

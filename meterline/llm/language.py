@@ -11,12 +11,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from meterline.llm.shingles import chunks, text_bytes
-from meterline.llm.tables import rows_without
+from meterline.llm.tables import keeps_columns
 from meterline.session import read_table
 
 #: Labelled texts of each language that the model is fitted on, and how many of them are landmarks.
@@ -132,11 +134,30 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", test.alias("held_out"), "lang_pred", "score")
 
 
-def drop_unknown_languages(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``docs`` without the texts that have no letter and so no language.
+def language_of(model: LanguageModel) -> Column:
+    """A function from a text column to each text's best language, for any text."""
 
-    The languages are learned from the rows that have one. If none has, letters alone decide.
+    @F.pandas_udf(T.StringType())
+    def best(texts: pd.Series) -> pd.Series:
+        (scored,) = model.score(iter([pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])]))
+        return scored.column("best").to_pandas()
+
+    return best
+
+
+@keeps_columns
+def drop_unknown_languages(spark: SparkSession, docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """``docs`` without the texts that have no language, each with its language in ``lang``.
+
+    The languages are learned from the rows that have one; those without get the one that the model
+    finds. Null texts and texts without a letter go. With ``keep``, texts go too that the model finds in
+    another language, whatever their ``lang`` says. If no row has a language, letters alone decide, and
+    ``lang`` stays null. Repeated rows are treated alike, and rows without a doc_id like all others.
     """
+    docs = docs.where(_has_letter(F.col("text")))
     model = LanguageModel(docs.where(~held_out(F.col("doc_id"), 4, 2)))
-    unknown = identify_languages(docs, model).where("lang_pred = 'und'") if model.languages else docs.where(~_has_letter(F.col("text")))
-    return rows_without(docs, unknown.select("doc_id").distinct(), "doc_id")
+    if not model.languages:
+        return docs
+    found = docs.withColumn("found_lang", language_of(model)("text"))
+    kept = found if keep is None else found.where(F.col("found_lang").isin(keep))
+    return kept.withColumn("lang", F.coalesce("lang", "found_lang")).drop("found_lang")

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.llm.tables import possible_rows, written
+from meterline.llm.tables import keeps_columns, possible_rows, written
 from meterline.session import read_table
 
 EDITS = 2
@@ -150,6 +150,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
     return others.select(*columns, F.lit(0).alias("lines_removed")).unionByName(changed)
 
 
+@keeps_columns
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """``docs`` with the texts that remain; documents emptied by the removal go."""
     cleaned = remove_repeated_lines(spark, docs)

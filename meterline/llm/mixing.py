@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.llm.tables import written
+from meterline.llm.tables import keeps_columns, written
 from meterline.session import read_table
 
 #: Documents of a group on each level of the reduction tree, on average.
@@ -120,11 +120,12 @@ def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mix_sources(spark, read_table(spark, tables_dir, "documents"))
 
 
+@keeps_columns
 def mixed_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """``docs`` as the mix takes them: each document as many times as its copies, maybe not at all.
 
-    A document without words adds nothing to the mix and stays once. ``doc_id`` has no repeats
-    other than null.
+    ``copy`` numbers a document's copies from 1. A document without words adds nothing to the mix and
+    stays once. ``doc_id`` has no repeats other than null.
     """
     # Rows without a doc_id are told apart by a number, which must not change when they are read again.
     unnamed = written(spark, docs.where("doc_id is null").withColumn("mix_row", F.monotonically_increasing_id()), "mix-unnamed")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from meterline.llm.components import component_labels
 from meterline.llm.shingles import shingle_sets
-from meterline.llm.tables import possible_rows, rows_without, written
+from meterline.llm.tables import keeps_columns, possible_rows, rows_without, written
 from meterline.session import read_table
 
 #: n-grams whose exact place at the end of the global order is kept (8 MB). The order only decides
@@ -266,6 +266,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, size: int = 5, percent
     return roots.join(lowest, "root", "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+@keeps_columns
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """``docs`` with the document of the lowest doc_id of each group of near duplicates only."""
     found = near_duplicates(spark, docs)

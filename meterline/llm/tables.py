@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,29 @@ def written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+#: Columns of a corpus that stages work on.
+WORKED_ON = ("doc_id", "text", "lang", "source")
+
+
+def keeps_columns(stage: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """A stage ``(spark, docs, ...)`` that may get documents with any further columns, whatever their names.
+
+    The stage sees those packed into one column and gives them back as they were. A column that the
+    stage adds takes the place of one of the same name.
+    """
+
+    @wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, *args: object, **options: object) -> DataFrame:
+        others = [c for c in docs.columns if c not in WORKED_ON]
+        packed = docs.select(*(c for c in WORKED_ON if c in docs.columns), F.struct("doc_id", *(F.col(f"`{c}`") for c in others)).alias("other_columns"))
+        out = stage(spark, packed, *args, **options)
+        added = [c for c in out.columns if c not in packed.columns]
+        back = (F.col(f"other_columns.`{c}`") if c in others else F.col(c) for c in docs.columns if c not in added)
+        return out.select(*back, *added)
+
+    return run
+
+
 def possible_rows(docs: DataFrame, ids: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """The rows of ``docs`` whose ``key`` may be in ``ids``, by a Bloom filter, and all others.
 
@@ -33,7 +59,8 @@ def rows_without(docs: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     """The rows of ``docs`` whose ``key`` is not in ``ids``; rows with a null key stay.
 
     Rows that a Bloom filter over the ids rules out stay where they are; only possible hits are
-    shuffled to the exact anti join.
+    shuffled to the exact anti join. The ids are written first, as they are read three times.
     """
+    ids = written(docs.sparkSession, ids, "without")
     possible, others = possible_rows(docs, ids, key)
     return others.unionByName(possible.join(ids, key, "left_anti"))
