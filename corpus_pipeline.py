@@ -19,7 +19,7 @@ from meterline.session import read_table
 
 
 def language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the documents whose text is in some language."""
+    """Keep the documents whose text is in some language, and name it where it isn't known."""
     return drop_unknown_languages(spark, docs)
 
 
