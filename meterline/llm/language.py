@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +26,7 @@ LANDMARKS = 48
 #: Cells that n-grams are hashed to.
 CELLS = 1 << 14
 #: Texts whose cells are held at once (64 kB each).
-_ROWS = 512
+_ROWS = 128
 _RIDGE = 1e-3
 _LOWER = np.arange(256, dtype=np.uint32)
 _LOWER[65:91] += 32
@@ -137,10 +136,10 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def language_of(model: LanguageModel) -> Column:
     """A function from a text column to each text's best language, for any text."""
 
-    @F.pandas_udf(T.StringType())
-    def best(texts: pd.Series) -> pd.Series:
-        (scored,) = model.score(iter([pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])]))
-        return scored.column("best").to_pandas()
+    @F.arrow_udf(T.StringType())
+    def best(texts: pa.Array) -> pa.Array:
+        (scored,) = model.score(iter([pa.RecordBatch.from_arrays([texts], ["text"])]))
+        return scored.column("best")
 
     return best
 
