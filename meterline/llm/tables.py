@@ -22,6 +22,8 @@ def written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+#: How many rows and bytes go to a Python worker at a time. Both sides hold each batch several times over.
+TEXT_BATCH = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000", "spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 #: Columns of a corpus that stages work on.
 WORKED_ON = ("doc_id", "text", "lang", "source")
 
@@ -30,11 +32,13 @@ def keeps_columns(stage: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """A stage ``(spark, docs, ...)`` that may get documents with any further columns, whatever their names.
 
     The stage sees those packed into one column and gives them back as they were. A column that the
-    stage adds takes the place of one of the same name.
+    stage adds takes the place of one of the same name. Texts go to Python in small batches from then on.
     """
 
     @wraps(stage)
     def run(spark: SparkSession, docs: DataFrame, *args: object, **options: object) -> DataFrame:
+        for name, value in TEXT_BATCH.items():
+            spark.conf.set(name, value)
         others = [c for c in docs.columns if c not in WORKED_ON]
         packed = docs.select(*(c for c in WORKED_ON if c in docs.columns), F.struct("doc_id", *(F.col(f"`{c}`") for c in others)).alias("other_columns"))
         out = stage(spark, packed, *args, **options)
