@@ -3,7 +3,8 @@
 Distinct lines are split into one segment more than the edits allowed, so two lines that near share
 at least one segment unchanged. Each line's segments are indexed by its length, and longer or equal
 lines look up the substrings that a shared segment could be. Only lines that meet in this index are
-compared, by a bit-parallel edit distance along the band of the diagonal.
+compared, by a bit-parallel edit distance along the band of the diagonal. Lines whose numbers differ
+state different facts, so they never meet.
 """
 
 from __future__ import annotations
@@ -19,6 +20,10 @@ from meterline.session import read_table
 EDITS = 2
 #: Code points from which a line counts; shorter ones, such as headings, recur for good reason.
 LEAST_LENGTH = 20
+#: Code points from which lines are compared for small edits: in shorter ones, two edits change the meaning.
+LEAST_NEAR = 20
+#: How often the first line of each index entry is compared with the others before all that remain are.
+LEADING_ROUNDS = 2
 
 
 def _with(value: Column, body) -> Column:
@@ -32,16 +37,8 @@ def _segments(n: Column) -> list[tuple[Column, Column]]:
     return [(part * i + 1, part if i < EDITS else n - part * EDITS) for i in range(EDITS + 1)]
 
 
-def _key(n: Column, i: int, part: Column) -> Column:
-    return F.xxhash64(n, F.lit(i), part)
-
-
-def _indexed(line: Column, n: Column) -> Column:
-    return F.array(*(_key(n, i, F.substring(line, start, size)) for i, (start, size) in enumerate(_segments(n))))
-
-
-def _looked_up(line: Column, n: Column) -> Column:
-    """Keys under which a line no longer than this one, and within the edits, would be indexed.
+def _keys(line: Column, n: Column, numbers: Column) -> Column:
+    """The index entries of a line: its own segments, and those that a shorter line within the edits could share.
 
     A segment can only have moved as far as the edits before it allow, and what follows it must
     make up the difference in length with the edits that remain.
@@ -51,8 +48,8 @@ def _looked_up(line: Column, n: Column) -> Column:
         for i, (start, size) in enumerate(_segments(n - shorter)):
             for moved in range(-i, i + 1):
                 if abs(moved - shorter) <= EDITS - i:
-                    keys.append(_key(n - shorter, i, F.substring(line, start + moved, size)))
-    return F.array(*keys)
+                    keys.append(F.xxhash64(n - shorter, F.lit(i), numbers, F.substring(line, start + moved, size)))
+    return F.array_distinct(F.array(*keys))
 
 
 def within_edits(a: Column, b: Column, edits: int = EDITS) -> Column:
@@ -94,57 +91,111 @@ def within_edits(a: Column, b: Column, edits: int = EDITS) -> Column:
     return _with(text, lambda text: F.aggregate(columns, start, lambda s, at: unless_far(text, s, at)))["distance"] <= edits
 
 
-def _lines(docs: DataFrame) -> DataFrame:
+def _lines(docs: DataFrame, least_length: int) -> DataFrame:
     """Each line that counts, with its document, its place and a hash of its text."""
     place = docs.select(F.xxhash64("doc_id", "text").alias("doc"), "doc_id", F.posexplode(F.split("text", "\n", -1)).alias("place", "line"))
-    return place.where(F.length("line") >= LEAST_LENGTH).withColumn("line_hash", F.xxhash64("line"))
+    return place.where(F.length("line") >= least_length).withColumn("line_hash", F.xxhash64("line"))
+
+
+def _near(spark: SparkSession, pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``pairs`` (``a, b``) of lines that are within the edits."""
+    text = lambda name: texts.select(F.col("line_hash").alias(name), F.col("line").alias(f"line_{name}"))
+    a, b = F.col("line_a"), F.col("line_b")
+    ordered = F.when(F.length(a) <= F.length(b), F.struct(a.alias("short"), b.alias("long"))).otherwise(F.struct(b.alias("short"), a.alias("long")))
+    # Comparing takes much longer than moving: a count that is stated is not coalesced.
+    spread = pairs.join(text("a"), "a").join(text("b"), "b").select("a", "b", ordered.alias("lines")).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "a", "b")
+    return spread.where(within_edits(F.col("lines.short"), F.col("lines.long"))).select("a", "b")
+
+
+def _led(spark: SparkSession, met: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Lines that are near a line sure to stay, and the index without these and those.
+
+    A line that comes first in all its entries stays, as no earlier line can be near it. It alone is
+    compared with the others there, so a large group of near lines takes one comparison for each.
+    """
+    first = met.groupBy("key").agg(F.min("rank").alias("first"), F.count("*").alias("size")).where("size > 1")
+    led = written(spark, met.join(first.select("key", F.col("first.line_hash").alias("a")), "key"), "line-led")
+    stay = led.groupBy("line_hash").agg(F.every(F.col("a") == F.col("line_hash")).alias("leads")).where("leads").select("line_hash")
+    pairs = led.where("a <> line_hash").select("a", F.col("line_hash").alias("b")).distinct()
+    sure = pairs.join(stay.withColumnRenamed("line_hash", "a"), "a", "left_semi")
+    gone = written(spark, _near(spark, sure, texts).select(F.col("b").alias("line_hash")).distinct(), "line-near")
+    return gone, written(spark, led.drop("a").join(stay.unionByName(gone), "line_hash", "left_anti"), "line-met")
+
+
+def _outlived(spark: SparkSession, near: DataFrame) -> DataFrame:
+    """Lines that go, given all pairs of near lines (``a`` before ``b``): those near an earlier line that stays.
+
+    Each round settles the lines without an earlier one left, so a chain of lines, each near the
+    next alone, takes a round for every second line.
+    """
+    gone = near.select(F.col("b").alias("line_hash")).limit(0)
+    while not near.isEmpty():
+        stay = near.select("a").distinct().join(near.select(F.col("b").alias("a")), "a", "left_anti")
+        new = written(spark, near.join(stay, "a", "left_semi").select("b").distinct(), "line-outlived")
+        gone = gone.unionByName(new.withColumnRenamed("b", "line_hash"))
+        near = written(spark, near.join(new, "b", "left_anti").join(new.withColumnRenamed("b", "a"), "a", "left_anti").select("a", "b"), "line-open")
+    return gone
 
 
-def repeated_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def near_repeats(spark: SparkSession, lines: DataFrame) -> DataFrame:
+    """``line_hash`` of the lines that are near an earlier line that stays.
+
+    ``lines`` has each line once: ``line_hash``, ``line`` and ``rank``, a struct that orders the lines and
+    holds their hash.
+    """
+    sized = lines.where(F.length("line") >= LEAST_NEAR).select("line_hash", "line", F.length("line").alias("n"), F.xxhash64(F.trim(F.regexp_replace("line", "[^0-9]+", " "))).alias("numbers"))
+    index = sized.select("line_hash", F.explode(_keys(F.col("line"), F.col("n"), F.col("numbers"))).alias("key")).repartition("key")
+    shared = index.groupBy("key").agg(F.min("line_hash").alias("low"), F.max("line_hash").alias("high")).where("low <> high").select("key")
+    entries = written(spark, index.join(shared, "key"), "line-entries")
+    possible = possible_rows(lines, entries.select("line_hash").distinct(), "line_hash")[0]
+    texts = written(spark, possible.select("line_hash", "line", "rank"), "line-texts")
+    met = entries.join(texts.select("line_hash", "rank"), "line_hash")
+    gone = []
+    for _ in range(LEADING_ROUNDS):
+        new, met = _led(spark, met, texts)
+        gone.append(new)
+    other = met.select("key", F.col("line_hash").alias("b"), F.col("rank").alias("later"))
+    pairs = met.join(other, "key").where("rank < later").select(F.col("line_hash").alias("a"), "b").distinct()
+    gone.append(_outlived(spark, written(spark, _near(spark, pairs, texts), "line-pairs")))
+    return reduce(DataFrame.unionByName, gone)
+
+
+def repeated_lines(spark: SparkSession, docs: DataFrame, least_length: int = LEAST_LENGTH) -> DataFrame:
     """``doc, places``: for each document with lines to remove, where they are, counted from 0."""
-    lines = written(spark, _lines(docs).select("doc", "doc_id", "place", "line_hash"), "line-places")
-    firsts = written(spark, lines.groupBy("line_hash").agg(F.min(F.struct("doc_id", "doc", "place")).alias("first")), "line-firsts")
-
-    line, n = F.col("line"), F.length("line")
-    sized = _lines(docs).select("line", "line_hash", "doc", "place")
-    own = sized.select(F.col("line_hash").alias("a"), F.explode(_with(n, lambda n: _indexed(line, n))).alias("key")).distinct()
-    other = sized.select(F.col("line_hash").alias("b"), F.explode(_with(n, lambda n: _looked_up(line, n))).alias("key")).distinct()
-    pairs = written(spark, own.join(other, "key").where("a <> b").select("a", "b").distinct(), "line-pairs")
-
-    met = pairs.select(F.explode(F.array("a", "b")).alias("line_hash")).distinct()
-    texts = written(spark, possible_rows(sized, met, "line_hash")[0].groupBy("line_hash").agg(F.first("line").alias("line")), "line-texts")
-    near = (
-        pairs.join(texts.select(F.col("line_hash").alias("a"), F.col("line").alias("line_a")), "a")
-        .join(texts.select(F.col("line_hash").alias("b"), F.col("line").alias("line_b")), "b")
-        # Comparing takes much longer than moving: a count that is stated is not coalesced.
-        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "a", "b")
-        .where(within_edits(F.col("line_a"), F.col("line_b")))
-        .select("a", "b")
-    )
-    both = near.unionByName(near.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    first_of = lambda name: firsts.select(F.col("line_hash").alias(name), F.col("first").alias(f"first_{name}"))
-    late = both.join(first_of("a"), "a").join(first_of("b"), "b").where("first_b < first_a").select(F.col("a").alias("line_hash"), F.lit(True).alias("late")).distinct()
-    known = firsts.join(late, "line_hash", "left")
-    extra = lines.join(known, "line_hash").where(F.coalesce("late", F.lit(False)) | (F.struct("doc_id", "doc", "place") != F.col("first")))
+    first = F.min(F.struct("doc_id", "doc", "place", "line_hash", "line")).alias("first")
+    firsts = _lines(docs, least_length).groupBy("line_hash").agg(first, F.count("*").alias("times"))
+    rank = F.struct("first.doc_id", "first.doc", "first.place", "line_hash").alias("rank")
+    lines = written(spark, firsts.select("line_hash", "first.line", rank, "times"), "line-firsts")
+    gone = near_repeats(spark, lines.drop("times")).select("line_hash", F.lit(True).alias("gone"))
+    known = lines.select("line_hash", "rank", "times").join(gone, "line_hash", "left").where("gone or times > 1").select("line_hash", "rank", "gone")
+    known = written(spark, known, "line-repeats")
+    placed = possible_rows(_lines(docs, least_length).select("doc", "doc_id", "place", "line_hash"), known, "line_hash")[0]
+    here = F.struct("doc_id", "doc", "place", "line_hash")
+    extra = placed.join(known, "line_hash").where(F.coalesce("gone", F.lit(False)) | (here != F.col("rank")))
     return extra.groupBy("doc").agg(F.collect_set("place").alias("places"))
 
 
-def remove_repeated_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def remove_repeated_lines(spark: SparkSession, docs: DataFrame, least_length: int = LEAST_LENGTH) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``, and their number as ``lines_removed``.
 
-    Lines end at a line feed. A line goes if the same line stands earlier, by doc_id and place, or
-    if a line within ``EDITS`` edits of it has its first occurrence earlier. Lines of fewer than
-    ``LEAST_LENGTH`` code points always stay. A document whose lines all go keeps an empty text;
+    Lines end at a line feed. A line goes if the same line stands earlier, by doc_id and place. All
+    its places go if a line that stays has its first place earlier, is within ``EDITS`` edits of it
+    and holds the same numbers; both have ``LEAST_NEAR`` code points at least. Lines of fewer than
+    ``least_length`` code points always stay. A document whose lines all go keeps an empty text;
     null texts stay null. Rows that agree in doc_id and text count as one document. All columns
     are kept.
     """
-    extra = written(spark, repeated_lines(spark, docs), "line-removals")
+    extra = written(spark, repeated_lines(spark, docs, least_length), "line-removals")
     columns, doc = docs.columns, F.xxhash64("doc_id", "text")
     keyed = docs.select("*", doc.alias("doc_key"))
     possible, others = possible_rows(keyed, extra.select(F.col("doc").alias("doc_key")), "doc_key")
     joined = possible.join(extra.withColumnRenamed("doc", "doc_key").withColumnRenamed("places", "removed_places"), "doc_key", "left")
-    kept = F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains("removed_places", i))
-    text = F.when(F.col("removed_places").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+
+    def kept(lines: Column) -> Column:
+        places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("removed_places"))
+        return F.array_join(F.transform(places, lambda i: F.get(lines, i)), "\n")
+
+    text = F.when(F.col("removed_places").isNull(), F.col("text")).otherwise(_with(F.split("text", "\n", -1), kept))
     count = F.coalesce(F.array_size("removed_places"), F.lit(0))
     changed = joined.select(*(text.alias(c) if c == "text" else F.col(c) for c in columns), count.alias("lines_removed"))
     return others.select(*columns, F.lit(0).alias("lines_removed")).unionByName(changed)
