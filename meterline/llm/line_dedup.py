@@ -97,6 +97,17 @@ def _lines(docs: DataFrame, least_length: int) -> DataFrame:
     return place.where(F.length("line") >= least_length).withColumn("line_hash", F.xxhash64("line"))
 
 
+def _letters(line: Column) -> Column:
+    """A bit for each of 64 classes of characters: whether the line holds an odd number of them."""
+    bit = lambda char: F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(char) % 64)
+    return F.aggregate(F.split(line, ""), F.lit(0).cast("long"), lambda bits, char: bits.bitwiseXOR(bit(char)))
+
+
+def _may_be_near(a: Column, b: Column) -> Column:
+    """Whether two lines' letters allow them to be within the edits, each of which changes two classes at most."""
+    return F.bit_count(a.bitwiseXOR(b)) <= 2 * EDITS
+
+
 def _near(spark: SparkSession, pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The ``pairs`` (``a, b``) of lines that are within the edits."""
     text = lambda name: texts.select(F.col("line_hash").alias(name), F.col("line").alias(f"line_{name}"))
@@ -114,12 +125,12 @@ def _led(spark: SparkSession, met: DataFrame, texts: DataFrame) -> tuple[DataFra
     compared with the others there, so a large group of near lines takes one comparison for each.
     """
     first = met.groupBy("key").agg(F.min("rank").alias("first"), F.count("*").alias("size")).where("size > 1")
-    led = written(spark, met.join(first.select("key", F.col("first.line_hash").alias("a")), "key"), "line-led")
+    led = written(spark, met.join(first.select("key", F.col("first.line_hash").alias("a"), F.col("first.letters").alias("letters")), "key"), "line-led")
     stay = led.groupBy("line_hash").agg(F.every(F.col("a") == F.col("line_hash")).alias("leads")).where("leads").select("line_hash")
-    pairs = led.where("a <> line_hash").select("a", F.col("line_hash").alias("b")).distinct()
+    pairs = led.where("a <> line_hash").where(_may_be_near(F.col("letters"), F.col("rank.letters"))).select("a", F.col("line_hash").alias("b")).distinct()
     sure = pairs.join(stay.withColumnRenamed("line_hash", "a"), "a", "left_semi")
     gone = written(spark, _near(spark, sure, texts).select(F.col("b").alias("line_hash")).distinct(), "line-near")
-    return gone, written(spark, led.drop("a").join(stay.unionByName(gone), "line_hash", "left_anti"), "line-met")
+    return gone, written(spark, led.drop("a", "letters").join(stay.unionByName(gone), "line_hash", "left_anti"), "line-met")
 
 
 def _outlived(spark: SparkSession, near: DataFrame) -> DataFrame:
@@ -148,14 +159,14 @@ def near_repeats(spark: SparkSession, lines: DataFrame) -> DataFrame:
     shared = index.groupBy("key").agg(F.min("line_hash").alias("low"), F.max("line_hash").alias("high")).where("low <> high").select("key")
     entries = written(spark, index.join(shared, "key"), "line-entries")
     possible = possible_rows(lines, entries.select("line_hash").distinct(), "line_hash")[0]
-    texts = written(spark, possible.select("line_hash", "line", "rank"), "line-texts")
+    texts = written(spark, possible.select("line_hash", "line", F.struct("rank.*", _letters(F.col("line")).alias("letters")).alias("rank")), "line-texts")
     met = entries.join(texts.select("line_hash", "rank"), "line_hash")
     gone = []
     for _ in range(LEADING_ROUNDS):
         new, met = _led(spark, met, texts)
         gone.append(new)
     other = met.select("key", F.col("line_hash").alias("b"), F.col("rank").alias("later"))
-    pairs = met.join(other, "key").where("rank < later").select(F.col("line_hash").alias("a"), "b").distinct()
+    pairs = met.join(other, "key").where("rank < later").where(_may_be_near(F.col("rank.letters"), F.col("later.letters"))).select(F.col("line_hash").alias("a"), "b").distinct()
     gone.append(_outlived(spark, written(spark, _near(spark, pairs, texts), "line-pairs")))
     return reduce(DataFrame.unionByName, gone)
 
