@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.contract import CONTRACT_FIELDS, CURATED_COLUMNS
-from meterline.functions.aggregates import finite
-from meterline.functions.parsing import utc_date
+from meterline.functions.aggregates import exact_sum, finite
+from meterline.functions.parsing import loose_text, metric_key, utc_date
 from meterline.operators import approx as AP
 from meterline.operators import fact_checks as FC
 from meterline.operators import forecast as FO
@@ -23,7 +23,7 @@ from meterline.operators.dimensions import product_lookup, with_category, with_f
 from meterline.operators.joins import bounded_broadcast
 from meterline.operators.raw_audit import latest_per_key
 from meterline.operators.sinks import clustered_layout, overwrite_partitions, replace_partitions, sized_within_partitions
-from meterline.session import new_work_dir, read_table, use_utc
+from meterline.session import new_work_dir, read_table, shared_root, use_utc
 
 SPAN_START = "2026-01-01"
 SPAN_END = "2026-01-30"
@@ -408,6 +408,42 @@ def qc_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FC.anomaly(_facts(spark, tables_dir), SPAN_START, SPAN_END, 7, 3.0)
 
 
+ANOMALY_DRILLDOWN_SQL = f"""
+WITH flagged AS (
+  SELECT dt, metric, total - mean AS metric_change, CAST(least(7, dt - DATE '{SPAN_START}') AS INTEGER) AS days
+  FROM ({ANOMALY_SQL}) WHERE anomaly
+), facts AS (
+  SELECT f.dt AS day, lower(trim(metric_name)) AS metric, metric_value, c.product_code, lower(trim(region)) AS region, facility
+  FROM fact_usage f {_CATEGORY_JOIN}
+), parts AS (
+  SELECT day, metric, metric_value, 'product' AS dimension, product_code AS value FROM facts
+  UNION ALL SELECT day, metric, metric_value, 'region', region FROM facts
+  UNION ALL SELECT day, metric, metric_value, 'facility', facility FROM facts
+), sums AS (
+  SELECT dt, metric, metric_change, dimension, value,
+         COALESCE(SUM(metric_value) FILTER (WHERE day = dt), 0) AS total,
+         COALESCE(SUM(metric_value) FILTER (WHERE day < dt), 0) / days AS mean
+  FROM flagged JOIN parts USING (metric) WHERE day BETWEEN dt - days AND dt
+  GROUP BY dt, metric, metric_change, days, dimension, value
+)
+SELECT dt, metric, dimension, value, total, mean, total - mean AS change, (total - mean) / metric_change AS share FROM sums
+"""
+
+
+def anomaly_drilldown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which products, regions and facilities are behind each anomaly of the daily totals.
+
+    The facts are read once, into totals by day, metric and all three dimensions.
+    """
+    shared_root(spark)
+    facts, catalog = _facts(spark, tables_dir), _catalog(spark, tables_dir)
+    codes = bounded_broadcast(product_lookup(facts, catalog).select(F.col("product").alias("text"), "product_code"))
+    coded = facts.join(codes, F.col("product").eqNullSafe(F.col("text")), "left")
+    keys = [metric_key(F.col("metric_name")).alias("metric_name"), F.col("product_code").alias("product"), loose_text(F.col("region")).alias("region"), F.col("facility")]
+    cells = coded.groupBy("dt", *keys).agg(exact_sum("metric_value").alias("metric_value")).checkpoint()
+    return FC.anomaly_drivers(cells, SPAN_START, SPAN_END, ["product", "region", "facility"])
+
+
 _LATEST_TOTALS_SQL = """
 WITH lt AS (
   SELECT * FROM (

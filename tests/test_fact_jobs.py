@@ -30,6 +30,7 @@ PAIRS = [
     ("qc_completeness", "COMPLETENESS_SQL"),
     ("qc_distribution", "DISTRIBUTION_SQL"),
     ("qc_anomaly", "ANOMALY_SQL"),
+    ("anomaly_drilldown", "ANOMALY_DRILLDOWN_SQL"),
     ("qc_reconcile", "RECONCILE_SQL"),
     ("batch_reconcile", "BATCH_RECONCILE_SQL"),
     ("qc_value_range", "VALUE_RANGE_SQL"),
