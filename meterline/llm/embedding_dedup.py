@@ -20,6 +20,7 @@ from meterline.llm.components import component_labels
 from meterline.llm.tables import written
 from meterline.session import read_table
 
+#: Blocks of a vector; one with fewer dimensions has a block for each.
 BLOCKS = 8
 #: Coordinates of a block that its grid uses.
 GRID = 3
@@ -39,6 +40,11 @@ def _rotation(size: int) -> np.ndarray:
     return np.linalg.qr(np.random.default_rng(11).standard_normal((size, size)))[0]
 
 
+def _blocks(turned: np.ndarray) -> list[np.ndarray]:
+    """The blocks of rotated vectors, along the last axis."""
+    return np.array_split(turned, min(BLOCKS, turned.shape[-1]), axis=-1)
+
+
 def _cells(budget: float):
     """Each vector once for every block and grid cell that a near vector's midpoint could lie in."""
 
@@ -50,8 +56,9 @@ def _cells(budget: float):
             for i, (vec_id, label) in enumerate(zip(rows["vec_id"], rows["label"], strict=True)):
                 unit = units[i]
                 turned = unit @ _turn(len(unit))
-                for block, part in enumerate(np.array_split(turned, BLOCKS)):
-                    reach = np.sqrt(budget / BLOCKS)
+                parts = _blocks(turned)
+                reach = np.sqrt(budget / len(parts))
+                for block, part in enumerate(parts):
                     low, high = (np.floor((part[:GRID] + d) / (2 * reach)).astype(int) for d in (-reach * 0.501, reach * 0.501))
                     for cell in product(*(range(a, b + 1) for a, b in zip(low, high, strict=True))):
                         out.append((label, len(unit), block, ",".join(map(str, cell)), vec_id, unit.tobytes()))
@@ -81,15 +88,16 @@ def _linked(least: float, budget: float):
         a, b = sides[0], sides[0] if same else sides[1]
         x, y = (np.frombuffer(b"".join(s["unit"]), float).reshape(-1, size) for s in (a, b))
         near = x @ y.T >= least - 1e-9
-        reach = np.sqrt(budget / BLOCKS)
+        share = budget / min(BLOCKS, size)
+        reach = np.sqrt(share)
         i, j = np.nonzero(np.triu(near, 1) if same else near)
         keep = np.zeros(len(i), bool)
         for part in range(0, len(i), 65536):
             s = slice(part, part + 65536)
             u, v = x[i[s]] @ _turn(size), y[j[s]] @ _turn(size)
-            square = np.stack([((p - q) ** 2).sum(1) for p, q in zip(np.array_split(u, BLOCKS, axis=1), np.array_split(v, BLOCKS, axis=1), strict=True)], axis=1)
-            first = (square <= budget / BLOCKS * (1 + 1e-6)).argmax(1) == block
-            p, q = (np.array_split(z, BLOCKS, axis=1)[block][:, :GRID] for z in (u, v))
+            square = np.stack([((p - q) ** 2).sum(1) for p, q in zip(_blocks(u), _blocks(v), strict=True)], axis=1)
+            first = (square <= share * (1 + 1e-6)).argmax(1) == block
+            p, q = (_blocks(z)[block][:, :GRID] for z in (u, v))
             here = (np.floor((p + q) / 2 / (2 * reach)).astype(int) == cell[: p.shape[1]]).all(1)
             keep[s] = first & here & ((x[i[s]] * y[j[s]]).sum(1) >= least)
         i, j = i[keep], j[keep]
