@@ -8,9 +8,10 @@ appends nothing: every load is validated first (one aggregation for all loads of
 and only valid loads are written.
 
 Files of one load may differ in column order, case and presence. Tasks read the files' footers and
-headers and tell which files have the same columns; Spark's reader is asked for one schema and one
-scan for each such group, however many files it has. JSON files need no grouping because each
-record is parsed with its own keys.
+headers and tell their columns. Files share a scan unless a target column has another type in them,
+so the plan stays small however many files there are and however their columns are arranged. CSV
+files are read by position and share a scan if they are equally wide. JSON files need no grouping
+because each record is parsed with its own keys.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import csv
 import io
 import json
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -124,24 +125,28 @@ def file_schema(spark: SparkSession, f: StagedFile) -> T.StructType:
 def column_signature(fmt: str, head: bytes, tail: bytes) -> str | None:
     """Text that is equal for files with the same columns and types, from either end of a file.
 
-    For JSON and CSV it is the JSON array of the first record's keys or names. None if the ends don't tell.
+    It is a JSON array in column order: of names and types for Parquet and ORC, of names for CSV, of the
+    first record's keys for JSON. None if the ends don't tell.
     """
     try:
         if fmt == "parquet":
             file = pq.read_metadata(pa.BufferReader(tail))
-            columns = map(file.schema.column, range(file.num_columns))
-            own = (file.metadata or {}).get(b"org.apache.spark.sql.parquet.row.metadata", b"")
-            return repr([(c.path, c.physical_type, str(c.logical_type), c.converted_type, c.max_definition_level) for c in columns]) + own.decode()
+            fields = file.schema.to_arrow_schema()
+            leaves = [f"{c.physical_type} {c.logical_type} {c.converted_type}" for c in map(file.schema.column, range(file.num_columns))]
+            stored = leaves if len(leaves) == len(fields) else [" ".join(leaves)] * len(fields)
+            own = json.loads((file.metadata or {}).get(b"org.apache.spark.sql.parquet.row.metadata", b"{}"))
+            types = {field["name"]: field["type"] for field in own.get("fields", [])}
+            return json.dumps([[f.name, f"{f.type} {leaf} {types.get(f.name, '')}"] for f, leaf in zip(fields, stored, strict=True)])
         if fmt == "orc":
-            return str(orc.ORCFile(pa.BufferReader(tail)).schema)
+            return json.dumps([[f.name, f"{f.type} {f.metadata or ''}"] for f in orc.ORCFile(pa.BufferReader(tail)).schema])
         if len(head) == END_BYTES and b"\n" not in head:
             return None
-        text = head.decode("utf-8", errors="replace")
+        text = head.decode("utf-8-sig", errors="replace")
         if fmt == "csv":
-            return json.dumps(next(csv.reader(io.StringIO(text)), []))
+            return json.dumps(next(filter(None, csv.reader(io.StringIO(text))), []))
         keys = json.loads(text.split("\n", 1)[0], object_pairs_hook=lambda pairs: [key for key, _ in pairs])
         return json.dumps(keys if text.lstrip().startswith("{") else [])
-    except (ValueError, OSError, csv.Error):
+    except (ValueError, OSError, NotImplementedError, csv.Error):
         return None
 
 
@@ -180,6 +185,27 @@ def file_schemas(spark: SparkSession, files: list[StagedFile], threads: int = 16
     return [schemas[kind] for kind in kinds]
 
 
+def told_columns(spark: SparkSession, files: list[StagedFile]) -> dict[str, list[tuple[str, str]]]:
+    """Per path of a Parquet, ORC or CSV file, its columns in file order: name, and a text for the type.
+
+    Spark's reader is only asked about files whose ends don't tell. As there, CSV columns without a name
+    and those with equal names get their position in the name.
+    """
+    signatures = column_signatures(spark, files)
+    told = {}
+    for f in files:
+        columns = json.loads(signatures.get(f.path) or "null")
+        if columns is not None and f.fmt == "csv":
+            times = Counter(columns)
+            names = (name + str(i) if times[name] > 1 and name else name or f"_c{i}" for i, name in enumerate(columns))
+            columns = [(name, "string") for name in names]
+        told[f.path] = columns
+    untold = [f for f in files if told[f.path] is None]
+    for f, schema in zip(untold, file_schemas(spark, untold), strict=True):
+        told[f.path] = [(field.name, field.dataType.json()) for field in schema]
+    return told
+
+
 def file_columns(spark: SparkSession, f: StagedFile) -> list[str]:
     """Column names of one staged file, in file order."""
     return file_schema(spark, f).names
@@ -206,8 +232,8 @@ def _cast_typed(src: Column, src_type: T.DataType, target: T.StructField) -> tup
     return v, src.isNotNull() & v.isNull()
 
 
-def _project_typed(df: DataFrame, matched: dict, target: T.StructType,
-                   fmt: str = "parquet") -> DataFrame:
+def _project_typed(df: DataFrame, matched: dict, target: T.StructType, fmt: str = "parquet",
+                   file_path: Column | None = None) -> DataFrame:
     types = {f.name: f.dataType for f in df.schema.fields}
     cols, bads = [], []
     for field in target.fields:
@@ -224,8 +250,8 @@ def _project_typed(df: DataFrame, matched: dict, target: T.StructType,
     # Parquet exposes each row's position in its file; other formats leave line_no NULL.
     line_no = ((F.col("_metadata.row_index") + 1).cast("int") if fmt == "parquet"
                else F.lit(None).cast("int"))
-    return df.select(*cols, F.col("_metadata.file_path").alias("file_path"),
-                     line_no.alias("line_no"), bad_any.alias("_bad"))
+    file_path = F.col("_metadata.file_path") if file_path is None else file_path
+    return df.select(*cols, file_path.alias("file_path"), line_no.alias("line_no"), bad_any.alias("_bad"))
 
 
 def _project_json(df: DataFrame, target: T.StructType) -> DataFrame:
@@ -257,6 +283,54 @@ def _project_json(df: DataFrame, target: T.StructType) -> DataFrame:
                          bad_any.alias("_bad"))
 
 
+def _typed_scans(spark: SparkSession, fmt: str, matches: list[tuple[StagedFile, dict]],
+                 told: dict[str, list[tuple[str, str]]], target: T.StructType) -> list[DataFrame]:
+    """Rows of Parquet or ORC files: one scan for all files that agree on the types of the columns they have."""
+    # Spark finds columns by name ignoring case, unless the session tells names apart by case.
+    by_case = spark.conf.get("spark.sql.caseSensitive") == "true"
+    kinds: dict[tuple, list[str]] = defaultdict(list)
+    examples: dict[str, tuple[StagedFile, str]] = {}
+    for f, matched in matches:
+        types = dict(told[f.path])
+        kinds[tuple((t, name if by_case else t, types[name]) for t, name in matched.items())].append(f.path)
+        for name in matched.values():
+            examples.setdefault(types[name], (f, name))
+    asked = list({f.path: f for f, _ in examples.values()}.values())
+    schemas = dict(zip((f.path for f in asked), file_schemas(spark, asked), strict=True))
+    spark_types = {told_type: schemas[f.path][name].dataType for told_type, (f, name) in examples.items()}
+    scans: list[tuple[dict[str, tuple[str, T.DataType]], list[str]]] = []
+    for kind, paths in kinds.items():
+        columns = {t: (name, spark_types[told_type]) for t, name, told_type in kind}
+        for shared, others in scans:
+            if all(shared.get(t, column) == column for t, column in columns.items()):
+                shared.update(columns)
+                others += paths
+                break
+        else:
+            scans.append((columns, paths))
+    return [_project_typed(spark.read.format(fmt).schema(T.StructType([T.StructField(*column) for column in columns.values()])).load(paths),
+                           {t: name for t, (name, _) in columns.items()}, target, fmt)
+            for columns, paths in scans]
+
+
+def _csv_scans(spark: SparkSession, matches: list[tuple[StagedFile, dict]], told: dict[str, list[tuple[str, str]]],
+               target: T.StructType) -> list[DataFrame]:
+    """Rows of CSV files: one scan for all files of equal width, whose values are then named by each file's header."""
+    places: dict[int, list[tuple[str, list[int]]]] = defaultdict(list)
+    for f, matched in matches:
+        names = [name for name, _ in told[f.path]]
+        places[len(names)].append((f.path, [names.index(matched[t]) if t in matched else -1 for t in target.names]))
+    parts = []
+    for width, files in places.items():
+        schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])
+        values = spark.read.format("csv").options(**READ_OPTIONS["csv"]).schema(schema).load([path for path, _ in files]) \
+            .select(F.array(*schema.names).alias("values"), F.col("_metadata.file_path").alias("file_path"))
+        placed = values.join(F.broadcast(spark.createDataFrame(files, "file_path string, places array<int>")), "file_path")
+        named = placed.select("file_path", *(F.get("values", F.get("places", i)).alias(name) for i, name in enumerate(target.names)))
+        parts.append(_project_typed(named, {t: t for t in target.names}, target, "csv", F.col("file_path")))
+    return parts
+
+
 def read_staged(spark: SparkSession, files: list[StagedFile], target: T.StructType = CURATED_SCHEMA
                 ) -> tuple[DataFrame | None, dict[str, str]]:
     """Read staged files into the target columns plus ``file_path`` and a ``_bad`` flag.
@@ -266,32 +340,27 @@ def read_staged(spark: SparkSession, files: list[StagedFile], target: T.StructTy
     """
     errors: dict[str, str] = {}
     parts: list[DataFrame] = []
-    by_fmt = defaultdict(list)
-    for f in files:
-        by_fmt[f.fmt].append(f)
-    for fmt, group in by_fmt.items():
-        if fmt == "json":
-            parts.append(_project_json(spark.read.text([f.path for f in group]), target))
-            continue
-        by_schema: dict[str, list[StagedFile]] = defaultdict(list)
-        schemas: dict[str, T.StructType] = {}
-        for f, schema in zip(group, file_schemas(spark, group)):
-            m = match_columns(schema.names, target.names)
-            if m["error"]:
-                errors[f.path] = m["error"]
-                # Its records are counted, though none can be matched.
-                counted = spark.read.format(fmt).options(**READ_OPTIONS.get(fmt, {})).schema("unmatched string").load(f.path)
-                parts.append(_project_typed(counted, {}, target, fmt))
-                continue
-            key = schema.json()
-            schemas[key] = schema
-            by_schema[key].append(f)
-        for key, same in by_schema.items():
-            schema = schemas[key]
-            df = (spark.read.format(fmt).options(**READ_OPTIONS.get(fmt, {})).schema(schema)
-                  .load([f.path for f in same]))
-            parts.append(_project_typed(df, match_columns(schema.names, target.names)["matched"],
-                                        target, fmt))
+    records = [f.path for f in files if f.fmt == "json"]
+    if records:
+        parts.append(_project_json(spark.read.text(records), target))
+    typed = [f for f in files if f.fmt != "json"]
+    told = told_columns(spark, typed) if typed else {}
+    matches: dict[str, list[tuple[StagedFile, dict]]] = defaultdict(list)
+    unmatched: dict[str, list[str]] = defaultdict(list)
+    for f in typed:
+        m = match_columns([name for name, _ in told[f.path]], target.names)
+        if m["error"]:
+            errors[f.path] = m["error"]
+        if m["error"] or not m["matched"]:
+            # Its records are counted, though none can be matched.
+            unmatched[f.fmt].append(f.path)
+        else:
+            matches[f.fmt].append((f, m["matched"]))
+    for fmt, paths in unmatched.items():
+        counted = spark.read.format(fmt).options(**READ_OPTIONS.get(fmt, {})).schema("unmatched string").load(paths)
+        parts.append(_project_typed(counted, {}, target, fmt))
+    for fmt, matched in matches.items():
+        parts += _csv_scans(spark, matched, told, target) if fmt == "csv" else _typed_scans(spark, fmt, matched, told, target)
     if not parts:
         return None, errors
     out = parts[0]

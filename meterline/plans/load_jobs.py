@@ -18,10 +18,10 @@ from meterline.operators.load import (
     LoadResult,
     StagedFile,
     column_signatures,
-    file_schemas,
     list_staged_files,
     match_columns,
     run_loads,
+    told_columns,
 )
 
 _DAY = re.compile(r"dt=(\d{4}-\d{2}-\d{2})")
@@ -90,9 +90,9 @@ def match_report(spark: SparkSession, stage_root: str) -> DataFrame:
     rows = []
     files = list_staged_files(spark, stage_root)
     typed, records = ([f for f in files if (f.fmt != "json") == t] for t in (True, False))
-    columns = {f.path: s.names for f, s in zip(typed, file_schemas(spark, typed))}
+    columns = {path: [name for name, _ in told] for path, told in told_columns(spark, typed).items()} if typed else {}
+    signatures = column_signatures(spark, records) if records else {}
     if records:
-        signatures = column_signatures(spark, records)
         columns |= {f.path: json.loads(signatures.get(f.path) or _first_keys(spark, f.path)) for f in records}
     for f in files:
         cols = columns.get(f.path, [])

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.orc as po
 import pyarrow.parquet as pq
 import pytest
+from pyarrow import csv
 
 from meterline.operators import load as L
 from meterline.plans import load_jobs as J
@@ -144,3 +145,37 @@ def test_ends_that_do_not_tell_the_columns(spark, tmp_path, monkeypatch):
     pq.write_table(_table([ROW]), tmp_path / "part-0.c000.parquet")
     monkeypatch.setattr(L, "OPENED_BYTES", 0)
     assert L.file_schemas(spark, L.list_staged_files(spark, str(tmp_path)))[0].names == TARGET
+
+
+def test_arrangements_of_columns_need_no_scan_of_their_own(spark, tmp_path, monkeypatch):
+    rows = [dict(ROW, event_id=f"e{i}") for i in range(2)]
+    for i in range(24):
+        order = TARGET[i % 9:] + TARGET[:i % 9]
+        table = _table(rows, drop=("facility", "region")[: i % 3]).select([c for c in order if c not in ("facility", "region")[: i % 3]])
+        table = table.rename_columns([c.upper() if i % 2 else c for c in table.column_names])
+        pq.write_table(table, tmp_path / f"part-{i:02}.c000.parquet")
+        po.write_table(table, tmp_path / f"part-{i:02}.c000.orc")
+        csv.write_csv(table, tmp_path / f"part-{i:02}.c000.csv")
+    # One file has its values as text.
+    pq.write_table(_table([dict(ROW, event_id="t", metric_value="3.5")]), tmp_path / "part-99.c000.parquet")
+    asked, plain = [], L.file_schema
+    monkeypatch.setattr(L, "file_schema", lambda spark, f: asked.append(f) or plain(spark, f))
+    files = L.list_staged_files(spark, str(tmp_path))
+    staged, errors = L.read_staged(spark, files)
+    scans = [line for line in staged._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Relation [" in line]
+    assert len(asked) <= 4 and len(scans) == 3 + 2 + 1 and not errors
+    got = {(r.file_path.rsplit("/", 1)[-1], r.event_id): r for r in staged.collect()}
+    assert len(got) == 2 * 72 + 1 and not any(r._bad for r in got.values())
+    for (name, _), r in got.items():
+        gone = ("facility", "region")[: int(name[5:7]) % 3]
+        assert (r.user_id, r.event_time, r.metric_value) == ("u1", dt.datetime(2026, 1, 2, 10, 0), 3.5)
+        assert (r.facility, r.region) == tuple(None if c in gone else ROW[c] for c in ("facility", "region"))
+
+
+def test_headers_of_csv_files_are_told_as_spark_reads_them(spark, tmp_path):
+    headers = ["event_id,product,event_id", "\ufeffevent_id,product", "\nevent_id,,Product"]
+    for i, header in enumerate(headers):
+        (tmp_path / f"part-{i}.c000.csv").write_text(header + "\na,b,c\n", encoding="utf-8")
+    files = L.list_staged_files(spark, str(tmp_path))
+    told = L.told_columns(spark, files)
+    assert [[name for name, _ in told[f.path]] for f in files] == [s.names for s in L.file_schemas(spark, files)]
