@@ -423,7 +423,8 @@ def run_loads(spark: SparkSession, files_by_load: dict[str, list[StagedFile]], t
     report = validate_loads(per_file)
     loaded = (F.col("bad") == 0) & F.col("file_error").isNull()
     ok_loads = report.where(loaded).select("load")
-    good = rows.join(mapping.select("load", "file_path", "staged_path"), "file_path") \
+    # One row per staged file goes to every task, so the loaded rows stay where they were read.
+    good = rows.join(F.broadcast(mapping.select("load", "file_path", "staged_path")), "file_path") \
         .join(ok_loads, "load", "left_semi")
     (good.select(*target.names, F.col("staged_path").alias("file_path"), "line_no")
          .write.mode(write_mode).parquet(table_root))
