@@ -23,6 +23,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pandas as pd
@@ -43,6 +44,18 @@ OPENED_BYTES, END_BYTES = 256 << 20, 1 << 20
 READ_OPTIONS = {"csv": {"header": "true", "escape": '"', "multiLine": "true"}}
 
 
+@contextmanager
+def listed_in_few_tasks(spark: SparkSession) -> Iterator[None]:
+    """Within this context, paths handed to Spark's readers are looked up many to a task, not one by one."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(min(int(before), 4 * spark.sparkContext.defaultParallelism)))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 @dataclass(frozen=True)
 class StagedFile:
     path: str       # full path as Spark reports it
@@ -408,7 +421,8 @@ def run_loads(spark: SparkSession, files_by_load: dict[str, list[StagedFile]], t
     delivery. ``write_mode="overwrite"`` makes a retried batch replace its own earlier output.
     """
     all_files = [f for fs in files_by_load.values() for f in fs]
-    rows, errors = read_staged(spark, all_files, target)
+    with listed_in_few_tasks(spark):
+        rows, errors = read_staged(spark, all_files, target)
     mapping = spark.createDataFrame(
         [(load, f.path, f.relative, f.fmt, errors.get(f.path)) for load, fs in files_by_load.items()
          for f in fs],

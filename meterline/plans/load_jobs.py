@@ -19,6 +19,7 @@ from meterline.operators.load import (
     StagedFile,
     column_signatures,
     list_staged_files,
+    listed_in_few_tasks,
     match_columns,
     run_loads,
     told_columns,
@@ -90,8 +91,9 @@ def match_report(spark: SparkSession, stage_root: str) -> DataFrame:
     rows = []
     files = list_staged_files(spark, stage_root)
     typed, records = ([f for f in files if (f.fmt != "json") == t] for t in (True, False))
-    columns = {path: [name for name, _ in told] for path, told in told_columns(spark, typed).items()} if typed else {}
-    signatures = column_signatures(spark, records) if records else {}
+    with listed_in_few_tasks(spark):
+        columns = {path: [name for name, _ in told] for path, told in told_columns(spark, typed).items()} if typed else {}
+        signatures = column_signatures(spark, records) if records else {}
     if records:
         columns |= {f.path: json.loads(signatures.get(f.path) or _first_keys(spark, f.path)) for f in records}
     for f in files:
