@@ -6,7 +6,7 @@ import glob
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from meterline.operators.sinks import clustered_layout
+from meterline.operators.sinks import clustered_layout, emptied_partitions
 
 START = dt.datetime(2026, 1, 5)
 
@@ -46,3 +46,13 @@ def test_rows_are_sorted_within_files_and_nulls_last(spark, tmp_path):
     files = glob.glob(f"{tmp_path}/zone/dt=*/*.parquet")
     seen = [[(r["facility"] is None, r["facility"] or "", r["event_time"] is None, r["event_time"] or 0) for r in pq.read_table(path, partitioning=None).to_pylist()] for path in files]
     assert sum(map(len, seen)) == len(rows) and all(part == sorted(part, key=lambda r: (*r[:3], str(r[3]))) for part in seen)
+
+
+def test_emptied_partitions_compares_days_not_rows(spark):
+    days = spark.sql("SELECT explode(array(1, 2, 3)) AS day")
+    rows = spark.range(5000).selectExpr("CAST(1 + id % 2 AS INT) AS day", "id")
+    emptied = emptied_partitions(days, rows)
+    assert [r.day for r in emptied.collect()] == [3]
+    # The join's second side, which may be sent to every task, has one row per day.
+    joined = emptied._jdf.queryExecution().optimizedPlan().toString().split("Join LeftAnti", 1)[1]
+    assert "Aggregate [day" in joined
