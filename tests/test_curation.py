@@ -7,6 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from meterline.functions.parsing import EVENT_TIME_PATTERN
 from meterline.operators import curate as C
 from meterline.plans import raw_jobs
 from tests.helpers import CONTRACT, as_text, curate_line, field, parse_line, norm
@@ -258,3 +259,12 @@ def test_epoch_seconds_beyond_2262_and_with_fine_fractions(spark):
     rows = spark.createDataFrame([("10000000000",), ("1769853600.1234567",)], "v string")
     found = rows.select(F.unix_micros(event_time_from_json(F.parse_json("v"))).alias("t")).collect()
     assert [r.t for r in found] == [10_000_000_000_000_000, 1769853600_123456]
+
+
+def test_quarantine_reasons_parse_no_value_again(spark):
+    raw = spark.createDataFrame([("2026-01-01", '{"event_id":1,"event_time":"2026-01-01","metric_name":"m"}')], "dt string, line string")
+    _, _, tagged = C.split_quarantine(raw, F.col("dt"))
+    tagged.unpersist()
+    plan = tagged.select("*")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(EVENT_TIME_PATTERN) == 1
+    assert tagged.first()["reason"] is None
