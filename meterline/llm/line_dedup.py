@@ -98,14 +98,22 @@ def _lines(docs: DataFrame, least_length: int) -> DataFrame:
 
 
 def _letters(line: Column) -> Column:
-    """A bit for each of 64 classes of characters: whether the line holds an odd number of them."""
-    bit = lambda char: F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(char) % 64)
-    return F.aggregate(F.split(line, ""), F.lit(0).cast("long"), lambda bits, char: bits.bitwiseXOR(bit(char)))
+    """Whether the line holds an odd number of each of 64 classes of characters, then of 128 classes of neighbouring ones, in bits."""
+    odd = lambda places, first: F.aggregate(places, F.lit(0).cast("long"), lambda bits, at: bits.bitwiseXOR(F.when(F.floor(at / 64) == first, F.call_function("shiftleft", F.lit(1).cast("long"), at % 64)).otherwise(0)))
+    single = lambda codes: F.transform(codes, lambda code: code % 64)
+    double = lambda codes: F.zip_with(codes, F.slice(codes, 2, F.size(codes)), lambda a, b: (a * 37 + F.coalesce(b, F.lit(0))) % 128)
+    classes = lambda codes: F.struct(single(codes).alias("single"), double(codes).alias("double"))
+    bits = lambda x: F.array(odd(x["single"], 0), odd(x["double"], 0), odd(x["double"], 1))
+    return _with(_with(F.transform(F.split(line, ""), F.ascii), classes), bits)
 
 
 def _may_be_near(a: Column, b: Column) -> Column:
-    """Whether two lines' letters allow them to be within the edits, each of which changes two classes at most."""
-    return F.bit_count(a.bitwiseXOR(b)) <= 2 * EDITS
+    """Whether two lines' letters allow them to be within the edits.
+
+    Each edit changes two classes of characters at most, and four of neighbouring ones.
+    """
+    differ = lambda i: F.bit_count(a[i].bitwiseXOR(b[i]))
+    return (differ(0) <= 2 * EDITS) & (differ(1) + differ(2) <= 4 * EDITS)
 
 
 def _near(spark: SparkSession, pairs: DataFrame, texts: DataFrame) -> DataFrame:
