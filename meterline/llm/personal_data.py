@@ -29,6 +29,8 @@ FORMS = {
 _OTHER = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"
 #: Rounds of the bootstrap; least different known identifiers behind a pattern, and their least share.
 ROUNDS, SUPPORT, TRUST = 3, 5, 0.8
+#: One text in so many is searched first, to leave out patterns that are too common to be trusted.
+PART = 16
 
 
 def _found(text: Column, form: str) -> Column:
@@ -79,6 +81,19 @@ def _pattern_counts(docs: DataFrame, patterns: DataFrame) -> DataFrame:
     return placed.groupBy("before").agg(F.count("*").alias("all")).join(patterns, "before", "left_semi")
 
 
+def _patterns_to_count(docs: DataFrame, edges: DataFrame) -> DataFrame:
+    """``before`` of the patterns that may be trusted, by ``edges`` (``before``, ``value``, ``n``).
+
+    They stand before enough different words with digits, and a part of the texts does not yet show
+    that they stand before too many other words. Common word pairs so need no count over all texts.
+    """
+    patterns = edges.groupBy("before").agg(F.count("*").alias("different"), F.sum("n").alias("most")).where(F.col("different") >= SUPPORT)
+    patterns = written(docs.sparkSession, patterns.select("before", "most"), "identifier-candidates")
+    part = docs.where(F.pmod(F.xxhash64("text"), F.lit(PART)) == 0)
+    seen = _pattern_counts(part, patterns.select("before"))
+    return patterns.join(seen, "before", "left").where(F.col("most") >= TRUST * F.coalesce("all", F.lit(0))).select("before")
+
+
 def identifier_spans(docs: DataFrame) -> DataFrame:
     """``row, doc_id, base, others`` for each row: spans of known form, and other words with digits."""
     text = F.coalesce("text", F.lit(""))
@@ -108,8 +123,7 @@ def bootstrap(spark: SparkSession, docs: DataFrame, found: DataFrame) -> DataFra
     others = found.select("row", F.inline("others")).select("row", "first", "last", "value", "before")
     edges = base.select("before", "value", "kind").unionByName(others.select("before", "value", F.lit(None).cast("int").alias("kind")))
     edges = written(spark, edges.where("before is not null").groupBy("before", "value").agg(F.max("kind").alias("kind"), F.count("*").alias("n")), "identifier-edges")
-    # Only patterns before enough different words with digits can ever be trusted.
-    patterns = written(spark, edges.groupBy("before").agg(F.count("*").alias("different")).where(F.col("different") >= SUPPORT).select("before"), "identifier-patterns")
+    patterns = written(spark, _patterns_to_count(docs, edges), "identifier-patterns")
     counts = written(spark, _pattern_counts(docs, patterns), "identifier-pattern-counts")
     known = edges.where("kind is not null").select("value", "kind").distinct()
     for _ in range(ROUNDS):
