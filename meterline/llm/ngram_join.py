@@ -1,8 +1,9 @@
 """Near-duplicate documents by the Jaccard similarity of their word n-gram sets, joined on a trie.
 
-The n-grams of every set are put in one global order, the commonest last. Two sets that are alike
-enough share one of their first n-grams in that order, so the sets are dealt to the branches of a
-trie by those n-grams. Branches with several sets are joined in two steps: first each set with the
+Every set is cut into small groups of n-grams by ranges of their hashes. Two sets that are alike
+enough have some groups in common, so the sets are dealt to branches by their rarest groups. Unrelated
+texts often share an n-gram by chance, and the more texts there are, the more often; they hardly ever
+share a group. Branches with several sets are joined in two steps: first each set with the
 most central one that it meets, then sets that the links found leave in different components.
 A group of thousands of near copies so takes about one comparison a member, and no link between
 different groups is missed. Compared sets are held in a trie, whose shared paths are matched with
@@ -21,18 +22,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.llm.components import component_labels
-from meterline.llm.shingles import shingle_sets
+from meterline.llm.shingles import mix, shingle_sets
 from meterline.llm.tables import keeps_columns, possible_rows, rows_without, written
 from meterline.session import read_table
 
-#: n-grams whose exact place at the end of the global order is kept (8 MB). The order only decides
-#: how many sets meet on a branch; any common order gives the same links.
+#: n-grams whose rarity is looked up (8 MB). It only decides how many sets meet on a branch; any
+#: common order of the keys gives the same links.
 COMMON_NGRAMS = 1 << 19
+#: Rarity of all other n-grams; the commonest one has 0.
+RAREST = 8
+#: Similarity in % from which the n-grams of a range make a key; below, each n-gram is one.
+LEAST_CUT = 70
 #: Sets held in one trie.
 TRIE_SETS = 256
 #: Ranges of hashes whose odd or even counts bound the difference of two sets before they meet.
-ODD_CELLS = 2048
-_CELL_SHIFT = np.uint64(64 - 11)
+ODD_CELLS = 1024
+_CELL_SHIFT = np.uint64(64 - 10)
 #: Sets compared with one probing set by one task.
 PROBE_SETS = 4096
 
@@ -80,10 +85,42 @@ def _described(size: int):
     return run
 
 
+def _keys(grams: np.ndarray, rarity: np.ndarray, percent: int) -> np.ndarray:
+    """Keys of a sorted set, one of which at least is also a key of any set alike enough.
+
+    The hashes are cut into more ranges than there are n-grams in which two such sets differ, so they agree
+    in some ranges. The n-grams of a range, taken together, make a key. In one global order, rarest
+    first, a set needs one key more than ranges may differ. Sets whose sizes have equally many bits are cut
+    alike, and a set that may meet larger ones is also cut as those are.
+    """
+    n, largest = len(grams), 100 * len(grams) // percent
+    if percent < LEAST_CUT:
+        first = n - -(-percent * n // 100) + 1
+        return np.sort(_ordered(grams, rarity))[:first]
+    found = []
+    for bits in range(n.bit_length(), largest.bit_length() + 1):
+        top = (1 << bits) - 1
+        differ = (100 - percent) * (n + min(largest, top)) // (100 + percent)
+        ranges = (100 - percent) * 2 * top // (100 + percent) * 8 // 5 + 16
+        at = (grams >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
+        begin = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
+        keys = np.sort(_ordered(mix(np.add.reduceat(grams, begin) + np.uint64(bits)), np.add.reduceat(rarity, begin)))[: differ + 1]
+        found.append(keys)
+        if len(keys) <= differ:  # Ranges without n-grams come last.
+            empty = np.setdiff1d(np.arange(ranges, dtype=np.uint64), at)[: differ + 1 - len(keys)]
+            found.append(mix(empty + np.uint64(bits << 32)))
+    return np.concatenate(found)
+
+
+def _ordered(hashes: np.ndarray, rarity: np.ndarray) -> np.ndarray:
+    """The hashes with their rarity in the upper six bits, so that the rarest are the lowest."""
+    return hashes >> np.uint64(6) | (np.uint64(63) - np.minimum(rarity, np.uint64(63))) << np.uint64(58)
+
+
 def _branches(size: int, percent: int, common: np.ndarray):
-    """Each set's first n-grams in the global order: one of them is shared by any set alike enough.
+    """The keys of each different set of a task.
 
-    ``common`` holds the commonest n-grams, sorted by hash, above their ranks.
+    ``common`` holds the commonest n-grams, sorted by hash, above their rarity.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,20 +131,14 @@ def _branches(size: int, percent: int, common: np.ndarray):
                 if not len(grams) or (this := _set_id(grams)) in seen:
                     continue
                 seen.add(this)
-                first = len(grams) - -(-percent * len(grams) // 100) + 1
+                rarity = np.full(len(grams), RAREST, np.uint64)
                 if common.shape[1]:
                     at = np.minimum(np.searchsorted(common[0], grams), common.shape[1] - 1)
-                    known = common[0][at] == grams
-                    rare = grams[~known]
-                    if len(rare) < first:
-                        late = np.argsort(common[1][at[known]])[: first - len(rare)]
-                        rare = np.concatenate([rare, grams[known][late]])
-                    grams_first = rare[:first]
-                else:
-                    grams_first = grams[:first]
-                keys.append(grams_first.view(np.int64))
-                sets.append(np.full(len(grams_first), this, np.int64))
-                lengths.append(np.full(len(grams_first), len(grams), np.int32))
+                    rarity = np.where(common[0][at] == grams, common[1][at], rarity)
+                found = _keys(grams, rarity, percent)
+                keys.append(found.view(np.int64))
+                sets.append(np.full(len(found), this, np.int64))
+                lengths.append(np.full(len(found), len(grams), np.int32))
             if keys:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (keys, sets, lengths)], ["gram", "set_id", "n"])
 
@@ -217,12 +248,17 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, size: int = 5, percent
     described = written(spark, docs.mapInArrow(_described(size), "doc_id long, row_key long, set_id long, n long, gram long"), "ngram-sets")
     common = described.where("gram is not null").groupBy("gram").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "gram").limit(COMMON_NGRAMS).select("gram").toArrow()
     grams = common["gram"].to_numpy().view(np.uint64)
-    ranks = np.arange(len(grams), 0, -1).astype(np.uint64)
+    rarity = (RAREST * np.log2(np.arange(1, len(grams) + 1)) / np.log2(2 * COMMON_NGRAMS)).astype(np.uint64)
     by_hash = np.argsort(grams)
-    branches = docs.select("text").mapInArrow(_branches(size, percent, np.stack([grams[by_hash], ranks[by_hash]])), "gram long, set_id long, n int").repartition("gram")
+    branches = docs.select("text").mapInArrow(_branches(size, percent, np.stack([grams[by_hash], rarity[by_hash]])), "gram long, set_id long, n int")
+    branches = branches.where("gram is not null").repartition("gram")  # Always so; stated, one shuffle serves both readers.
 
     near = lambda a, b: (F.col(a) * 100 >= F.col(b) * percent) & (F.col(b) * 100 >= F.col(a) * percent)
-    shared = branches.groupBy("gram").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"), F.max("n").alias("n")).where("low <> high and n > 0").select("gram")
+    # Near copies share many branches. Of those where the same sets meet, one is enough.
+    halves = [F.sum(F.col("set_id").bitwiseAND(F.lit(0xFFFFFFFF))), F.sum(F.shiftright("set_id", 32))]
+    members = F.xxhash64(F.min("set_id"), F.max("set_id"), F.count("*"), *halves)
+    several = branches.groupBy("gram").agg(members.alias("members"), (F.min("set_id") != F.max("set_id")).alias("several"), F.max("n").alias("n")).where("several and n > 0")
+    shared = several.groupBy("members").agg(F.min("gram").alias("gram")).select("gram")
     met = written(spark, branches.join(shared, "gram").distinct(), "ngram-met")
     # The original of a group of copies shares more of its branches than any copy does.
     ranked = met.join(met.groupBy("set_id").agg(F.count("*").alias("met")), "set_id")
